@@ -16,7 +16,9 @@ from incidentflow.functions.enrich import (
     casualties_filled, casualties_strict, month_label, severity_band,
 )
 
-COUNT = F.count(F.lit(1))
+def rows_count():
+    """count(*) as a column."""
+    return F.count(F.lit(1))
 
 
 def _ranked(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -30,13 +32,13 @@ def top_k(df: DataFrame, key: str, measure: str, k: int) -> DataFrame:
 
 
 def counts_by(docs: DataFrame, key: str, name: str = "incidents") -> DataFrame:
-    return docs.where(F.col(key).isNotNull()).groupBy(key).agg(COUNT.alias(name))
+    return docs.where(F.col(key).isNotNull()).groupBy(key).agg(rows_count().alias(name))
 
 
 # -- one-row summaries ----------------------------------------------------------------
 
 def total_count(docs: DataFrame) -> DataFrame:
-    return docs.agg(COUNT.alias("incidents"))
+    return docs.agg(rows_count().alias("incidents"))
 
 
 def is_empty(docs: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def is_empty(docs: DataFrame) -> DataFrame:
 
     Reads at most one row of the input.
     """
-    return docs.limit(1).agg((COUNT == 0).alias("empty"))
+    return docs.limit(1).agg((rows_count() == 0).alias("empty"))
 
 
 def year_range(docs: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def distinct_counts(docs: DataFrame) -> DataFrame:
 
 def exploration_summary(docs: DataFrame) -> DataFrame:
     return docs.agg(
-        COUNT.alias("incidents"),
+        rows_count().alias("incidents"),
         F.min("iyear").alias("min_year"), F.max("iyear").alias("max_year"),
         F.count_distinct("country_txt").alias("countries"),
         F.count_distinct("region_txt").alias("regions"),
@@ -84,7 +86,7 @@ def _count_and_casualties(docs: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         present = present & F.col(k).isNotNull()
     return (docs.where(present).groupBy(*keys)
-            .agg(COUNT.alias("incidents"), F.sum(casualties_filled()).alias("casualties")))
+            .agg(rows_count().alias("incidents"), F.sum(casualties_filled()).alias("casualties")))
 
 
 def count_by_year_month(docs: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def casualties_by_region(docs: DataFrame) -> DataFrame:
 def casualties_by_country(docs: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     sums = (docs.where(F.col("country_txt").isNotNull()).groupBy("country_txt")
-            .agg(COUNT.alias("incidents"),
+            .agg(rows_count().alias("incidents"),
                  F.sum(F.coalesce(F.col("nkill").cast("long"), zero)).alias("killed"),
                  F.sum(F.coalesce(F.col("nwound").cast("long"), zero)).alias("wounded"))
             .withColumn("casualties", F.col("killed") + F.col("wounded")))
@@ -137,7 +139,7 @@ def casualty_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """
     q = F.percentile_approx(casualties_filled(), [0.5, 0.9, 0.99], accuracy)
     return (docs.where(F.col("region_txt").isNotNull()).groupBy("region_txt")
-            .agg(COUNT.alias("incidents"), q.alias("_q"))
+            .agg(rows_count().alias("incidents"), q.alias("_q"))
             .select("region_txt", "incidents",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
@@ -154,13 +156,13 @@ def incident_casualties(docs: DataFrame) -> DataFrame:
 
 def severity_distribution(docs: DataFrame) -> DataFrame:
     return (docs.select(severity_band(casualties_strict()).alias("severity_level"))
-            .groupBy("severity_level").agg(COUNT.alias("incidents")))
+            .groupBy("severity_level").agg(rows_count().alias("incidents")))
 
 
 def severity_by_region(docs: DataFrame) -> DataFrame:
     return (docs.where(F.col("region_txt").isNotNull())
             .select("region_txt", severity_band(casualties_strict()).alias("severity_level"))
-            .groupBy("region_txt", "severity_level").agg(COUNT.alias("incidents")))
+            .groupBy("region_txt", "severity_level").agg(rows_count().alias("incidents")))
 
 
 # -- rankings and shares ------------------------------------------------------------------------
@@ -198,7 +200,7 @@ def top_cities_per_country(docs: DataFrame, k: int = 3) -> DataFrame:
     Pairs are counted first, so the per-country ranking sees one row per city.
     """
     pairs = (docs.where(F.col("country_txt").isNotNull() & F.col("city").isNotNull())
-             .groupBy("country_txt", "city").agg(COUNT.alias("incidents")))
+             .groupBy("country_txt", "city").agg(rows_count().alias("incidents")))
     w = Window.partitionBy("country_txt").orderBy(F.col("incidents").desc(), F.col("city").asc())
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
@@ -226,7 +228,7 @@ def attack_outcome_rates(docs: DataFrame) -> DataFrame:
         known = F.count(F.col(flag))
         return F.when(known > 0, F.count_if(F.col(flag)) / known)
     return (docs.where(F.col("attacktype1_txt").isNotNull()).groupBy("attacktype1_txt")
-            .agg(COUNT.alias("incidents"), rate("success").alias("success_rate"),
+            .agg(rows_count().alias("incidents"), rate("success").alias("success_rate"),
                  rate("suicide").alias("suicide_rate")))
 
 
@@ -237,7 +239,7 @@ def null_profile(docs: DataFrame) -> DataFrame:
 
     One pass computes every column's counts; the one-row result is then unpivoted.
     """
-    aggs = [COUNT.alias("_docs")]
+    aggs = [rows_count().alias("_docs")]
     for f in docs.schema.fields:
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n_{f.name}"))
         blank = (F.count_if(F.col(f.name) == "") if f.dataType.typeName() == "string"
@@ -256,4 +258,4 @@ def ingest_daily_volume(docs: DataFrame) -> DataFrame:
     from incidentflow.functions.timestamps import utc_date
     return (docs.select(utc_date("processed_timestamp").alias("day"))
             .where(F.col("day").isNotNull())
-            .groupBy("day").agg(COUNT.alias("documents")))
+            .groupBy("day").agg(rows_count().alias("documents")))

@@ -16,7 +16,9 @@ from incidentflow.schema import (
     EXACT_FIELDS, PLAIN_TEXT_FIELDS, SEARCHABLE_FIELDS, STOPWORD_TEXT_FIELDS,
 )
 
-COUNT = F.count(F.lit(1))
+def rows_count():
+    """count(*) as a column."""
+    return F.count(F.lit(1))
 
 
 def _field_tokens(docs: DataFrame, fields: list[str], analyzer=None) -> DataFrame:
@@ -98,7 +100,7 @@ def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
                 .select("eventid", "field", F.explode(F.array_distinct("tokens")).alias("token")))
     matched = (postings.join(sig_tokens, ["field", "token"])
                .select("field", "tokens", "eventid").distinct())
-    sig_hits = matched.groupBy("field", "tokens").agg(COUNT.alias("hits"))
+    sig_hits = matched.groupBy("field", "tokens").agg(rows_count().alias("hits"))
     match_hits = (match_reqs.join(sig_hits, ["field", "tokens"], "left")
                   .select("request_id", "hits"))
 
@@ -108,7 +110,7 @@ def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     value_counts = (docs.select(F.explode(values).alias("v"))
                     .where(F.col("v.value").isNotNull())
                     .groupBy(F.col("v.field").alias("field"), F.col("v.value").alias("query"))
-                    .agg(COUNT.alias("hits")))
+                    .agg(rows_count().alias("hits")))
     term_reqs = reqs.where(F.col("field").isin(EXACT_FIELDS) & (F.col("mode") == "term")
                            & F.col("query").isNotNull())
     term_hits = (term_reqs.join(value_counts, ["field", "query"], "left")

@@ -19,7 +19,7 @@ from incidentflow.plans.events import KEYED_COLUMNS
 from incidentflow.session import new_run_dir
 from incidentflow.sources import csv_files
 from incidentflow.sources.tables import (
-    CSV_ROWS, DOCS, DOCUMENTS, MESSAGES, SEARCH_REQUESTS, read_table, table_path,
+    CSV_ROWS, DOCS, DOCUMENTS, MESSAGES, SEARCH_REQUESTS, read_table, spread, table_path,
 )
 from incidentflow.sources.topic import read_topic, stream_topic, write_topic
 from incidentflow.streaming import counts as stream_counts
@@ -28,15 +28,15 @@ from incidentflow.streaming.runner import AVAILABLE_NOW, run_available
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, DOCS)
+    return spread(read_table(spark, data_dir, DOCS))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.input_lines(read_table(spark, data_dir, CSV_ROWS))
+    return csv_files.input_lines(spread(read_table(spark, data_dir, CSV_ROWS)))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic(spark, table_path(data_dir, MESSAGES))
+    return spread(read_topic(spark, table_path(data_dir, MESSAGES)))
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def total_count(spark, data_dir):
 
 
 def is_empty(spark, data_dir):
-    return reports.is_empty(_docs(spark, data_dir))
+    return reports.is_empty(read_table(spark, data_dir, DOCS))
 
 
 def year_range(spark, data_dir):
@@ -194,7 +194,7 @@ def text_match(spark, data_dir, field: str = "country_txt", query: str = "Republ
 
 
 def search_hit_counts(spark, data_dir):
-    return search.search_hit_counts(read_table(spark, data_dir, SEARCH_REQUESTS),
+    return search.search_hit_counts(spread(read_table(spark, data_dir, SEARCH_REQUESTS)),
                                     _docs(spark, data_dir))
 
 
@@ -203,7 +203,7 @@ def summary_term_frequency(spark, data_dir):
 
 
 def document_token_counts(spark, data_dir):
-    return search.document_token_counts(read_table(spark, data_dir, DOCUMENTS))
+    return search.document_token_counts(spread(read_table(spark, data_dir, DOCUMENTS)))
 
 
 # -- CSV input -----------------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentflow.functions.enrich import casualties_filled, month_label
+from incidentflow.session import materialize
 
 KEYS = ["iyear", "imonth", "country_txt", "region_txt", "attacktype1_txt"]
 
@@ -57,7 +58,10 @@ def _ranked(df: DataFrame, measure: str, k: int | None) -> DataFrame:
 
 def exploration_report(docs: DataFrame, top_countries: int = 10, top_attack_types: int = 8,
                        deadliest_types: int = 5) -> DataFrame:
-    g = grouped_totals(docs)
+    """All figures in long format.  The grouped totals, one row per distinct key value,
+    are checkpointed once; without that, each figure's filter would be pushed below
+    the aggregate and every figure would rescan the index."""
+    g = materialize(grouped_totals(docs))
     by = {d: g.where(F.col("dim") == d) for d in ["total", *KEYS]}
     years = by["iyear"]
     figures = [

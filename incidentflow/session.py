@@ -64,3 +64,17 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path under the work root that no earlier run has used."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint files go to the session's checkpoint folder (shared storage on a
+    cluster), so a lost executor does not force recomputation from the sources.
+    Meant for small intermediate results that several branches of a job reuse.
+    """
+    spark = df.sparkSession
+    root = work_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
+    return df.checkpoint(eager=True)

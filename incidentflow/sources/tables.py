@@ -17,3 +17,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the session's default parallelism when the input
+    arrives in fewer splits (small tables, or a few large files that cannot split).
+
+    Inputs that already arrive in many splits pass through unchanged, so large
+    tables pay no extra shuffle.  Column pruning and filters still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

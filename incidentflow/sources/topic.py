@@ -74,17 +74,36 @@ def kafka_source_options(servers: str, topic: str, starting: str = "earliest",
     return opts
 
 
+KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>"
+
+
+def _require_connector(err: Exception, name: str, package: str) -> None:
+    text = str(err)
+    if "DATA_SOURCE_NOT_FOUND" in text or "Failed to find data source" in text:
+        raise RuntimeError(
+            f"the {name} connector is not on the classpath; start Spark with "
+            f"--packages {package}") from err
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataFrame:
     """Subscribe to a Kafka topic as an unbounded table (needs the Kafka connector)."""
-    return spark.readStream.format("kafka").options(
-        **kafka_source_options(servers, topic, **kwargs)).load()
+    try:
+        return spark.readStream.format("kafka").options(
+            **kafka_source_options(servers, topic, **kwargs)).load()
+    except Exception as err:
+        _require_connector(err, "Kafka", KAFKA_PACKAGE)
+        raise
 
 
 def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
     """Publish a ``value`` column (and ``key`` if present) to a Kafka topic."""
     cols = ["value"] + (["key"] if "key" in df.columns else [])
-    (df.select(*cols).write.format("kafka")
-       .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+    try:
+        (df.select(*cols).write.format("kafka")
+           .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+    except Exception as err:
+        _require_connector(err, "Kafka", KAFKA_PACKAGE)
+        raise
 
 
 def with_json_value(events: DataFrame, value_col) -> DataFrame:

@@ -128,3 +128,19 @@ def test_keyed_table_reader_without_data_fails(spark, scratch):
     import pytest
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, f"{scratch}/empty", "k", ["v"]).read()
+
+
+def test_console_sink_prints_every_batch(spark, data_root, scratch):
+    msgs = topic(spark, data_root, scratch, max_records=200)
+    q = enrich_stream.start_console(stream(spark, scratch, 1), f"{scratch}/ck", AVAILABLE_NOW)
+    run_available(q)
+    assert sum(p.numInputRows for p in q.recentProgress) == msgs.count()
+    assert q.lastProgress.sink.description.startswith("org.apache.spark.sql.execution.streaming.ConsoleTable") \
+        or "Console" in q.lastProgress.sink.description
+
+
+def test_missing_connector_has_clear_message(spark):
+    import pytest
+    from incidentflow.sources.topic import read_kafka_stream
+    with pytest.raises(RuntimeError, match="--packages"):
+        read_kafka_stream(spark, "localhost:9092", "incidents")

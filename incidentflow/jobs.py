@@ -153,6 +153,18 @@ def attack_outcome_rates(spark, data_dir):
     return reports.attack_outcome_rates(_docs(spark, data_dir))
 
 
+def casualties_by_group(spark, data_dir):
+    return reports.casualties_by_group(_docs(spark, data_dir))
+
+
+def suicide_share_by_year(spark, data_dir):
+    return reports.suicide_share_by_year(_docs(spark, data_dir))
+
+
+def weapon_attack_matrix(spark, data_dir):
+    return reports.weapon_attack_matrix(_docs(spark, data_dir))
+
+
 def index_null_profile(spark, data_dir):
     return reports.null_profile(_docs(spark, data_dir))
 

@@ -259,3 +259,35 @@ def ingest_daily_volume(docs: DataFrame) -> DataFrame:
     return (docs.select(utc_date("processed_timestamp").alias("day"))
             .where(F.col("day").isNotNull())
             .groupBy("day").agg(rows_count().alias("documents")))
+
+
+# -- further breakdowns ----------------------------------------------------------------------------
+
+def casualties_by_group(docs: DataFrame) -> DataFrame:
+    """Killed, wounded and casualties per perpetrator group, most casualties first.
+
+    ``Unknown`` and "" are ordinary groups; NULL names are dropped.
+    """
+    zero = F.lit(0).cast("long")
+    sums = (docs.where(F.col("gname").isNotNull()).groupBy("gname")
+            .agg(rows_count().alias("incidents"),
+                 F.sum(F.coalesce(F.col("nkill").cast("long"), zero)).alias("killed"),
+                 F.sum(F.coalesce(F.col("nwound").cast("long"), zero)).alias("wounded"))
+            .withColumn("casualties", F.col("killed") + F.col("wounded")))
+    return _ranked(sums, [F.col("casualties").desc(), F.col("gname").asc()])
+
+
+def suicide_share_by_year(docs: DataFrame) -> DataFrame:
+    """Per year: incidents, incidents with a known suicide flag, suicide attacks, and
+    their share of the known ones (NULL when none is known)."""
+    known = F.count(F.col("suicide"))
+    return (docs.where(F.col("iyear").isNotNull()).groupBy("iyear")
+            .agg(rows_count().alias("incidents"), known.alias("known"),
+                 F.count_if(F.col("suicide")).alias("suicide_attacks"))
+            .withColumn("share", F.when(F.col("known") > 0,
+                                        F.col("suicide_attacks") / F.col("known"))))
+
+
+def weapon_attack_matrix(docs: DataFrame) -> DataFrame:
+    """Incidents and casualties for every (weapon type, attack type) pair that occurs."""
+    return _count_and_casualties(docs, ["weaptype1_txt", "attacktype1_txt"])

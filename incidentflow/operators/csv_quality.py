@@ -11,11 +11,13 @@ from incidentflow.schema import CSV_DATA_COLUMNS
 def duplicate_eventids(lines: DataFrame) -> DataFrame:
     """Ids on two or more lines: lines, distinct files, distinct contents (variants).
 
-    Contents compare all data cells exactly, NULL equal to NULL.
+    Contents compare all data cells, NULL equal to NULL, by a SHA-256 digest.
     """
-    content = F.struct(*[F.col(c) for c in CSV_DATA_COLUMNS])
+    # A SHA-256 digest of the cells stands in for them, so the shuffle carries 32
+    # bytes per line instead of every cell; NULL and "" encode differently.
+    cells = F.to_json(F.struct(*[F.col(c) for c in CSV_DATA_COLUMNS]), {"ignoreNullFields": "false"})
     per_content = (lines.where(F.col("eventid").isNotNull() & (F.col("eventid") != ""))
-                   .groupBy("eventid", content.alias("content"))
+                   .groupBy("eventid", F.sha2(cells, 256).alias("content"))
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.collect_set("src_file").alias("files")))
     return (per_content.groupBy("eventid")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentflow.functions.text import analyze, tokenize, tokenize_stopwords
+from incidentflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from incidentflow.schema import (
     EXACT_FIELDS, PLAIN_TEXT_FIELDS, SEARCHABLE_FIELDS, STOPWORD_TEXT_FIELDS,
 )
@@ -80,7 +81,8 @@ def _query_tokens(field: Column, query: Column) -> Column:
         F.when(stop_analyzed, tokenize_stopwords(query)).otherwise(tokenize(query))))
 
 
-def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
+def search_hit_counts(requests: DataFrame, docs: DataFrame,
+                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Documents matched by every search request, 0 included.
 
     Requests are reduced to distinct searches first, so a popular search is run
@@ -95,7 +97,10 @@ def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
                   .withColumn("tokens", _query_tokens(F.col("field"), F.col("query")))
                   .where(F.size("tokens") > 0))
     signatures = match_reqs.select("field", "tokens").distinct()
-    sig_tokens = signatures.select("field", "tokens", F.explode("tokens").alias("token"))
+    # One row per distinct search and token: small next to the postings, so it is
+    # broadcast when its size allows and the postings never shuffle for the join.
+    sig_tokens = broadcast_if_small(
+        signatures.select("field", "tokens", F.explode("tokens").alias("token")), broadcast_rows)
     postings = (_field_tokens(docs, SEARCHABLE_FIELDS)
                 .select("eventid", "field", F.explode(F.array_distinct("tokens")).alias("token")))
     matched = (postings.join(sig_tokens, ["field", "token"])

@@ -19,3 +19,37 @@ def test_decode_undoes_encode(spark, rows):
     encoded = df.select(F.encode(encode_event(*EVENT_FIELDS), "UTF-8").alias("value"))
     decoded = encoded.select(*decode_event_columns("value")).drop("corrupt")
     assert sorted(map(repr, decoded.collect())) == sorted(map(repr, df.collect()))
+
+
+cells = st.one_of(st.none(), st.sampled_from(["", " ", "7", " 7 ", "+7", "-9", "007", "3.0", "n/a",
+                                              "1e3", "3\n", "99999999999", "2147483647", "٣"]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(cells, cells, cells, cells, cells), min_size=1, max_size=30))
+def test_accepted_plus_rejected_is_input(spark, rows):
+    from incidentflow.operators.cleaning import accepted, clean, rejected
+    lines = spark.createDataFrame(
+        [("f/gtd.csv", i, *r) for i, r in enumerate(rows)],
+        "src_file string, src_line long, iyear string, imonth string, iday string, nkill string, nwound string")
+    cleaned = clean(lines)
+    good, bad = accepted(cleaned).count(), rejected(cleaned).count()
+    assert good + bad == len(rows)
+    assert all(r["nkill"] is None or r["nkill"] >= 0 for r in accepted(cleaned).collect())
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "", None]), st.integers(0, 5), st.integers(0, 9)),
+                min_size=1, max_size=30))
+def test_upserting_twice_equals_once(spark, rows):
+    from incidentflow.operators.keyed import newest_per_key, split_by_key
+    df = spark.createDataFrame(rows, "eventid string, version int, payload int")
+    kept, _ = split_by_key(df)
+    once = newest_per_key(kept, "eventid", ["version", "payload"])
+    twice = newest_per_key(once.unionByName(kept), "eventid", ["version", "payload"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    expected = {}
+    for k, v, p in rows:
+        if k:
+            expected[k] = max(expected.get(k, (v, p)), (v, p))
+    assert sorted(map(tuple, once.collect())) == sorted((k, v, p) for k, (v, p) in expected.items())

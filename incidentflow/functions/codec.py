@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentflow.schema import EVENT_FIELDS, EVENT_SCHEMA
@@ -15,19 +15,26 @@ def encode_event(*cols: Column | str) -> Column:
 
 def is_corrupt(text: Column) -> Column:
     """True when the text is NULL or not exactly one complete JSON object."""
-    whole_object = F.json_object_keys(text).isNotNull() & text.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
+    # json_object_keys accepts only an object but stops reading after it; the closing
+    # brace at the end rules out trailing text.
+    ends_with_brace = F.btrim(text, F.lit(" \t\n\r")).endswith("}")
+    whole_object = F.json_object_keys(text).isNotNull() & ends_with_brace
     return F.coalesce(~whole_object, F.lit(True))
 
 
-def decode_event_columns(value: Column | str = "value") -> list[Column]:
-    """The ten event fields decoded from a UTF-8 JSON value, plus ``corrupt``.
+def decode_events(df: DataFrame, keep: list | None = None, value: str = "value") -> DataFrame:
+    """The columns in ``keep``, the ten event fields decoded from a UTF-8 JSON value,
+    and ``corrupt``.
 
     A NULL value or anything but one complete JSON object gives all ten NULL and
     corrupt true.  A key of the wrong type is NULL alone; unknown keys are ignored.
+    The value is parsed once into a struct and the fields are picked from it in a
+    second projection, so the parser does not run once per field.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    corrupt = is_corrupt(text)
-    parsed = F.from_json(text, EVENT_SCHEMA)
-    fields = [F.when(~corrupt, parsed[f]).alias(f) for f in EVENT_FIELDS]
-    return fields + [corrupt.alias("corrupt")]
+    keep = list(keep or [])
+    text = F.col(value).cast("string")
+    staged = df.select(*keep, F.from_json(text, EVENT_SCHEMA).alias("_event"),
+                       is_corrupt(text).alias("corrupt"))
+    kept = [F.col(n) for n in staged.columns[:len(keep)]]
+    fields = [F.when(~F.col("corrupt"), F.col("_event")[f]).alias(f) for f in EVENT_FIELDS]
+    return staged.select(*kept, *fields, "corrupt")

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentflow.functions import timestamps
 from incidentflow.operators import cleaning, csv_quality, reports, search, topic_analysis
 from incidentflow.plans import exploration, ingest, keyed_jobs
 from incidentflow.plans.events import KEYED_COLUMNS
-from incidentflow.session import new_run_dir
+from incidentflow.session import materialize, new_run_dir
 from incidentflow.sources import csv_files
 from incidentflow.sources.tables import (
     CSV_ROWS, DOCS, DOCUMENTS, MESSAGES, SEARCH_REQUESTS, read_table, spread, table_path,
@@ -179,15 +180,13 @@ def exploration_report(spark, data_dir):
 
 def index_scan(spark, data_dir):
     """Every document with typed fields; timestamp text read as a UTC instant."""
-    from incidentflow.functions.timestamps import parse_timestamp
-    docs = _docs(spark, data_dir)
-    return docs.withColumn("timestamp", parse_timestamp("timestamp"))
+    return _docs(spark, data_dir).withColumn("timestamp", timestamps.parse_timestamp("timestamp"))
 
 
 def parse_timestamp(spark, data_dir):
-    from incidentflow.functions.timestamps import parse_timestamp as parse
     return _docs(spark, data_dir).select(
-        "eventid", F.col("timestamp").alias("timestamp_text"), parse("timestamp").alias("timestamp"))
+        "eventid", F.col("timestamp").alias("timestamp_text"),
+        timestamps.parse_timestamp("timestamp").alias("timestamp"))
 
 
 # -- text ------------------------------------------------------------------------------------------
@@ -397,12 +396,12 @@ def stream_rate_limit(spark, data_dir, max_records: int = 10_000):
     return spark.read.parquet(f"{run}/out")
 
 
-def stream_start_position(spark, data_dir, start: str = "2026-02-15 00:00:00"):
+def stream_start_position(spark, data_dir, start: str = "2026-02-15 00:00:00+00:00"):
+    """Stream from the first offset of each partition at or after ``start`` (an
+    instant, "earliest" or "latest").  The starting offsets are resolved once, when
+    the query starts, and kept fixed for its whole run."""
     run = new_run_dir(spark, "stream_start_position")
-    starts = feed.start_offsets_table(_messages(spark, data_dir),
-                                      start if start in ("earliest", "latest") else
-                                      f"{start}+00:00" if "+" not in start else start)
-    starts = spark.createDataFrame(starts.collect(), "partition int, start_offset long")
+    starts = materialize(feed.start_offsets_table(_messages(spark, data_dir), start))
     q = feed.start_append(feed.from_offsets(_message_stream(spark, data_dir), starts),
                           f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
     run_available(q)

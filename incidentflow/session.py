@@ -51,16 +51,31 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="incidentflow-")
     spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root + "/rdd")
+    _set_rdd_checkpoint_dir(spark, root)
     return root
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:  # no SparkContext handle (Spark Connect): treat as remote
+        return False
+
+
+def _set_rdd_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    try:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root + "/rdd")
+    except Exception:  # Spark Connect checkpoints through the server's setting
+        pass
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path under the work root that no earlier run has used."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
@@ -74,7 +89,5 @@ def materialize(df):
     Meant for small intermediate results that several branches of a job reuse.
     """
     spark = df.sparkSession
-    root = work_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
+    _set_rdd_checkpoint_dir(spark, work_root(spark))
     return df.checkpoint(eager=True)

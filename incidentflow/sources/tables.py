@@ -26,7 +26,9 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already arrive in many splits pass through unchanged, so large
     tables pay no extra shuffle.  Column pruning and filters still reach the scan.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the input
+        return df
+    return df.repartition(target) if splits < target else df

@@ -58,11 +58,14 @@ def write_topic(messages: DataFrame, path: str, max_records_per_file: int | None
 
 def kafka_source_options(servers: str, topic: str, starting: str = "earliest",
                          max_offsets_per_trigger: int | None = None,
-                         starting_timestamp_ms: int | None = None) -> dict[str, str]:
+                         starting_timestamp_ms: int | None = None,
+                         min_partitions: int | None = None) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` on one topic.
 
     ``starting_timestamp_ms`` starts every partition at its first offset whose
-    timestamp is at or after that instant.
+    timestamp is at or after that instant.  ``min_partitions`` splits the offset
+    ranges of a batch into at least that many tasks, so a topic with few partitions
+    still spreads over the cluster.
     """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
             "startingOffsets": starting, "failOnDataLoss": "false"}
@@ -71,6 +74,8 @@ def kafka_source_options(servers: str, topic: str, starting: str = "earliest",
         opts.pop("startingOffsets")
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from incidentflow.functions.codec import decode_event_columns
+from incidentflow.functions.codec import decode_events
 from incidentflow.functions.enrich import enrich
 from incidentflow.schema import ENRICHED_COLUMNS
 from incidentflow.streaming.runner import every, start
@@ -19,7 +19,7 @@ CONSOLE_INTERVAL = "10 seconds"
 
 
 def enriched_events(messages: DataFrame) -> DataFrame:
-    decoded = messages.select(*decode_event_columns("value")).drop("corrupt")
+    decoded = decode_events(messages).drop("corrupt")
     return enrich(decoded).select(*ENRICHED_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incidentflow.functions import coerce, enrich, text, timestamps
-from incidentflow.functions.codec import decode_event_columns, encode_event
+from incidentflow.functions.codec import decode_events, encode_event
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -113,7 +113,7 @@ def test_decode_cases(spark):
               "not json", None, "[1, 2]", '{"eventid":"9","gname":"x","nkill":2147483647}', ""]
     df = spark.createDataFrame([(None if v is None else bytearray(v, "utf-8"),) for v in values],
                                "value binary")
-    rows = df.select(*decode_event_columns("value")).collect()
+    rows = decode_events(df).collect()
     assert rows[0]["nkill"] is None and rows[0]["nwound"] == 4 and rows[0]["corrupt"] is False
     for i in (1, 2, 3, 4, 6):
         assert rows[i]["corrupt"] is True

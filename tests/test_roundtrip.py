@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from incidentflow.functions.codec import decode_event_columns, encode_event
+from incidentflow.functions.codec import decode_events, encode_event
 from incidentflow.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 ints = st.one_of(st.none(), st.integers(min_value=-2**31, max_value=2**31 - 1))
@@ -17,7 +17,7 @@ events = st.tuples(texts, ints, ints, ints, texts, texts, texts, ints, ints, tex
 def test_decode_undoes_encode(spark, rows):
     df = spark.createDataFrame(rows, EVENT_SCHEMA)
     encoded = df.select(F.encode(encode_event(*EVENT_FIELDS), "UTF-8").alias("value"))
-    decoded = encoded.select(*decode_event_columns("value")).drop("corrupt")
+    decoded = decode_events(encoded).drop("corrupt")
     assert sorted(map(repr, decoded.collect())) == sorted(map(repr, df.collect()))
 
 

@@ -82,3 +82,19 @@ def test_exploration_report_agrees_with_reports(spark, data_root):
         assert report[("top_countries", r["country_txt"])] == r["incidents"]
     for r in jobs.casualties_by_region(spark, folder).collect():
         assert report[("casualties_by_region", r["region_txt"])] == r["total"]
+
+
+def test_late_records_blocks_match_single_scan(spark, data_root):
+    from incidentflow.operators.topic_analysis import late_records
+    msgs = read_topic(spark, f"{data_root}/odd/incident_messages.parquet")
+    whole = sorted(map(tuple, late_records(msgs).collect()))
+    for block in (1, 3, 64):
+        assert sorted(map(tuple, late_records(msgs, block_size=block).collect())) == whole
+    assert whole, "the odd tables hold late records"
+
+
+def test_newest_per_key_combines_map_side(spark):
+    from incidentflow.operators.keyed import newest_per_key
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y")], "k string, v int, p string")
+    plan = newest_per_key(df, "k", ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan

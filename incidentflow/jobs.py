@@ -240,11 +240,12 @@ def ingest_counts(spark, data_dir):
 
 
 def conform_schema(spark, data_dir):
-    """Typed lines; the rejected ones are also written to a quarantine folder."""
+    """Typed lines, written in one pass with the rejected ones in their own folder
+    (``rejected=true``) apart from the conforming ones."""
     conformed = cleaning.conform(_lines(spark, data_dir))
-    _, bad = cleaning.split_conformed(conformed)
-    bad.write.parquet(new_run_dir(spark, "conform_quarantine"))
-    return conformed
+    run = new_run_dir(spark, "conform_schema")
+    conformed.write.partitionBy("rejected").parquet(run)
+    return spark.read.schema(conformed.schema).parquet(run).select(*conformed.columns)
 
 
 def geo_point(spark, data_dir):
@@ -325,12 +326,12 @@ def merge_topic_into_index(spark, data_dir):
 # -- streams ------------------------------------------------------------------------------------------
 
 def stream_console_enrich(spark, data_dir):
-    """The console stream's rows, captured in a Parquet sink instead of printed."""
+    """The console stream: prints each micro-batch untruncated and keeps every row."""
     run = new_run_dir(spark, "stream_console_enrich")
-    q = enrich_stream.start_file_sink(_message_stream(spark, data_dir), f"{run}/out",
-                                      f"{run}/checkpoint", AVAILABLE_NOW)
+    q = enrich_stream.start_console_capture(_message_stream(spark, data_dir), f"{run}/out",
+                                            f"{run}/checkpoint", AVAILABLE_NOW)
     run_available(q)
-    return spark.read.parquet(f"{run}/out")
+    return enrich_stream.read_capture(spark, f"{run}/out")
 
 
 def stream_upsert_index(spark, data_dir):

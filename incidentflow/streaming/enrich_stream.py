@@ -24,8 +24,12 @@ def enriched_events(messages: DataFrame) -> DataFrame:
 
 
 def start_console(messages: DataFrame, checkpoint: str, trigger: dict | None = None,
-                  rows_per_batch: int = 1_000_000) -> StreamingQuery:
-    """Print every micro-batch in full, cells untruncated, every 10 s by default."""
+                  rows_per_batch: int = 20) -> StreamingQuery:
+    """Print each micro-batch with cells untruncated, every 10 s by default.
+
+    As with Spark's console sink, ``rows_per_batch`` rows of each batch are shown;
+    raising it brings that many rows to the driver.
+    """
     writer = (enriched_events(messages).writeStream.format("console")
               .outputMode("append")
               .option("truncate", "false")
@@ -39,3 +43,25 @@ def start_file_sink(messages: DataFrame, path: str, checkpoint: str,
     writer = enriched_events(messages).writeStream.format("parquet").option("path", path) \
         .outputMode("append")
     return start(writer, checkpoint, trigger or every(CONSOLE_INTERVAL))
+
+
+def start_console_capture(messages: DataFrame, path: str, checkpoint: str,
+                          trigger: dict | None = None, rows_per_batch: int = 20) -> StreamingQuery:
+    """Print each micro-batch like the console sink and also keep all its rows.
+
+    Every batch writes ``path/batch_id=<n>``, replacing an earlier attempt, so a
+    replayed batch leaves the kept rows unchanged.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.show(rows_per_batch, truncate=False)
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+    writer = enriched_events(messages).writeStream.foreachBatch(handle)
+    return start(writer, checkpoint, trigger or every(CONSOLE_INTERVAL))
+
+
+def read_capture(spark, path: str) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*").select(*ENRICHED_COLUMNS)

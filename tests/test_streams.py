@@ -144,3 +144,14 @@ def test_missing_connector_has_clear_message(spark):
     from incidentflow.sources.topic import read_kafka_stream
     with pytest.raises(RuntimeError, match="--packages"):
         read_kafka_stream(spark, "localhost:9092", "incidents")
+
+
+def test_console_capture_keeps_every_row_once(spark, data_root, scratch):
+    msgs = topic(spark, data_root, scratch, max_records=150)
+    q = enrich_stream.start_console_capture(stream(spark, scratch, 2), f"{scratch}/out",
+                                            f"{scratch}/ck", AVAILABLE_NOW, rows_per_batch=2)
+    run_available(q)
+    out = enrich_stream.read_capture(spark, f"{scratch}/out")
+    assert out.count() == msgs.count()
+    assert out.select("processed_timestamp").distinct().count() == \
+        len([p for p in q.recentProgress if p.numInputRows > 0])

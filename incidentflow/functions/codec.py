@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from incidentflow.schema import EVENT_FIELDS, EVENT_SCHEMA
 
+TEXT_FIELDS = [f.name for f in EVENT_SCHEMA.fields if f.dataType.typeName() == "string"]
+
 
 def encode_event(*cols: Column | str) -> Column:
     """One JSON object of the given columns, NULL fields written out."""
@@ -33,8 +35,15 @@ def decode_events(df: DataFrame, keep: list | None = None, value: str = "value")
     """
     keep = list(keep or [])
     text = F.col(value).cast("string")
-    staged = df.select(*keep, F.from_json(text, EVENT_SCHEMA).alias("_event"),
+    staged = df.select(*keep, text.alias("_text"), F.from_json(text, EVENT_SCHEMA).alias("_event"),
                        is_corrupt(text).alias("corrupt"))
     kept = [F.col(n) for n in staged.columns[:len(keep)]]
-    fields = [F.when(~F.col("corrupt"), F.col("_event")[f]).alias(f) for f in EVENT_FIELDS]
+    fields = []
+    for f in EVENT_FIELDS:
+        value = F.col("_event")[f]
+        if f in TEXT_FIELDS:
+            # Spark's parser reads a number or object given for a text key as its
+            # JSON text; only a quoted value is text.
+            value = F.when(F.col("_text").rlike(f'"{f}"\\s*:\\s*"'), value)
+        fields.append(F.when(~F.col("corrupt"), value).alias(f))
     return staged.select(*kept, *fields, "corrupt")

@@ -124,3 +124,14 @@ def test_decode_cases(spark):
 def test_encode_writes_nulls(spark):
     df = spark.createDataFrame([("a", None)], "eventid string, nkill int")
     assert df.select(encode_event("eventid", "nkill")).collect()[0][0] == '{"eventid":"a","nkill":null}'
+
+
+def test_decode_refuses_non_text_for_text_keys(spark):
+    values = ['{"eventid": 123, "country_txt": "A", "nkill": 1}',
+              '{"eventid":"x","region_txt":{"a":1},"timestamp":null}',
+              '{"eventid" : "y", "summary_of": "eventid"}']
+    df = spark.createDataFrame([(bytearray(v, "utf-8"),) for v in values], "value binary")
+    rows = decode_events(df).collect()
+    assert rows[0]["eventid"] is None and rows[0]["country_txt"] == "A" and rows[0]["nkill"] == 1
+    assert rows[1]["eventid"] == "x" and rows[1]["region_txt"] is None and rows[1]["timestamp"] is None
+    assert rows[2]["eventid"] == "y"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +56,18 @@ def backfill_rows(lines: DataFrame, processed_at=None) -> tuple[DataFrame, DataF
 
 def backfill_from_csv(spark: SparkSession, lines: DataFrame, table_path: str,
                       quarantine_path: str, now: datetime | None = None) -> KeyedTable:
-    rows, quarantine = backfill_rows(lines, _run_instant(now))
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    table = KeyedTable(spark, table_path, "eventid", CSV_VERSION)
-    table.write_snapshot(rows)
+    """Write the quarantine and a new committed snapshot of the keyed table.
+
+    The lines are scanned once: both outputs read them from a disk-only copy.
+    """
+    lines = lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows, quarantine = backfill_rows(lines, _run_instant(now))
+        quarantine.write.mode("overwrite").parquet(quarantine_path)
+        table = KeyedTable(spark, table_path, "eventid", CSV_VERSION)
+        table.write_snapshot(rows)
+    finally:
+        lines.unpersist()
     return table
 
 

@@ -135,3 +135,13 @@ def test_decode_refuses_non_text_for_text_keys(spark):
     assert rows[0]["eventid"] is None and rows[0]["country_txt"] == "A" and rows[0]["nkill"] == 1
     assert rows[1]["eventid"] == "x" and rows[1]["region_txt"] is None and rows[1]["timestamp"] is None
     assert rows[2]["eventid"] == "y"
+
+
+def test_absent_columns_default_to_blank_and_zero(spark):
+    from incidentflow.operators.cleaning import clean
+    lines = spark.createDataFrame([("f/gtd.csv", 2, "1", "1999", None)],
+                                  "src_file string, src_line long, eventid string, iyear string, nkill string")
+    row = clean(lines).collect()[0]
+    assert (row["country_txt"], row["region_txt"], row["attacktype1_txt"]) == ("", "", "")
+    assert (row["imonth"], row["iday"], row["nkill"], row["nwound"]) == (0, 0, 0, 0)
+    assert row["reject_field"] is None

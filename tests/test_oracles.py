@@ -28,3 +28,21 @@ def test_job_equals_sql(spark, data_root, duck, folder, name):
     assert df.columns == cols
     problem = diff(rows_of_spark(df), expected)
     assert problem is None, problem
+
+
+ZONE_SENSITIVE = ["ingest_daily_volume", "parse_timestamp", "index_scan", "stream_hourly_ingest_counts",
+                  "stream_start_position", "merge_topic_into_index", "eventid_versions", "late_records"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, data_root, duck, name):
+    folder = "sf0.001"
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = getattr(jobs, name)(spark, f"{data_root}/{folder}")
+        got = rows_of_spark(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _, expected = rows_of_duckdb(duck(folder), ORACLE_SQL[name])
+    problem = diff(got, expected)
+    assert problem is None, problem

@@ -1,10 +1,14 @@
-"""Command line: run one job over a data folder and print its result.
+"""Command line.
 
-    python -m incidentflow JOB DATA_DIR [--rows N] [--master local[8]]
     python -m incidentflow --list
+    python -m incidentflow JOB DATA_DIR [--rows N] [--master local[8]]
+    python -m incidentflow console TOPIC_DIR CHECKPOINT_DIR [--every "10 seconds"]
+    python -m incidentflow upsert TOPIC_DIR TABLE_DIR [--every "30 seconds"]
 
-Streaming jobs run over the available records and stop.  For live streams build
-the queries in code (see the streaming package), which run until stopped.
+A job runs over a data folder and prints its result; streaming jobs run over the
+available records and stop.  ``console`` and ``upsert`` are live streams over a
+file-backed topic folder: they print enriched records, or keep the keyed table
+current, on every trigger until stopped, resuming from their checkpoint.
 """
 
 from __future__ import annotations
@@ -16,22 +20,46 @@ import sys
 from incidentflow import jobs
 from incidentflow.session import build_session
 
+LIVE = ("console", "upsert")
+
 
 def job_names() -> list[str]:
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
 
+def run_live(kind: str, topic_dir: str, target: str, every: str | None, master: str | None) -> None:
+    from incidentflow.sources.topic import stream_topic
+    from incidentflow.streaming import enrich_stream, upsert
+    from incidentflow.streaming.runner import every as interval
+
+    spark = build_session(master=master)
+    stream = stream_topic(spark, topic_dir)
+    if kind == "console":
+        query = enrich_stream.start_console(stream, target, interval(every or enrich_stream.CONSOLE_INTERVAL))
+    else:
+        table = upsert.keyed_table(spark, target)
+        query = upsert.start_upsert(stream, table, trigger=interval(every or upsert.INDEX_INTERVAL))
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="incidentflow")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("target", nargs="?")
     parser.add_argument("--rows", type=int, default=50)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--every", default=None)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names()))
+        print("\n".join(job_names() + list(LIVE)))
+        return 0
+    if args.job in LIVE:
+        if not (args.data_dir and args.target):
+            parser.error(f"{args.job} needs a topic folder and a checkpoint or table folder")
+        run_live(args.job, args.data_dir, args.target, args.every, args.master)
         return 0
     if args.job not in job_names() or not args.data_dir:
         parser.error("give a job from --list and a data folder")

@@ -45,7 +45,6 @@ CSV_DATA_COLUMNS = [
     "attacktype1_txt", "targtype1_txt", "gname", "weaptype1_txt", "nkill", "nwound",
     "summary", "nperps",
 ]
-CSV_SOURCE_COLUMNS = ["src_file", "src_modified", "src_line"]
 CSV_FILE_NAME = "gtd.csv"
 
 GEO_POINT = T.StructType([

@@ -9,7 +9,6 @@ classpath (``spark-sql-kafka-0-10``); they are not exercised by the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incidentflow.schema import MESSAGE_SCHEMA
 
@@ -110,7 +109,3 @@ def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
         _require_connector(err, "Kafka", KAFKA_PACKAGE)
         raise
 
-
-def with_json_value(events: DataFrame, value_col) -> DataFrame:
-    """Attach the JSON text of each event as a binary ``value`` column."""
-    return events.withColumn("value", F.encode(value_col, "UTF-8"))

@@ -46,3 +46,11 @@ def test_results_do_not_depend_on_session_zone(spark, data_root, duck, name):
     _, expected = rows_of_duckdb(duck(folder), ORACLE_SQL[name])
     problem = diff(got, expected)
     assert problem is None, problem
+
+
+def test_index_scan_types_follow_the_index_mapping(spark, data_root):
+    from incidentflow.schema import INDEX_SCHEMA
+    df = jobs.index_scan(spark, f"{data_root}/sf0.001")
+    declared = {f.name: f.dataType for f in INDEX_SCHEMA.fields if f.name != "casualties"}
+    got = {f.name: f.dataType for f in df.schema.fields if f.name != "processed_timestamp"}
+    assert got == declared

@@ -81,6 +81,20 @@ def _query_tokens(field: Column, query: Column) -> Column:
         F.when(stop_analyzed, tokenize_stopwords(query)).otherwise(tokenize(query))))
 
 
+def _postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(eventid, field, token) for every distinct token of every searched field.
+
+    Only fields that some search targets are tokenized; that list has at most nine
+    names.
+    """
+    fields = sorted(r["field"] for r in wanted.select("field").distinct().collect())
+    if not fields:
+        return docs.select("eventid", F.lit(None).cast("string").alias("field"),
+                           F.lit(None).cast("string").alias("token")).where(F.lit(False))
+    return (_field_tokens(docs, fields)
+            .select("eventid", "field", F.explode(F.array_distinct("tokens")).alias("token")))
+
+
 def search_hit_counts(requests: DataFrame, docs: DataFrame,
                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Documents matched by every search request, 0 included.
@@ -101,8 +115,7 @@ def search_hit_counts(requests: DataFrame, docs: DataFrame,
     # broadcast when its size allows and the postings never shuffle for the join.
     sig_tokens = broadcast_if_small(
         signatures.select("field", "tokens", F.explode("tokens").alias("token")), broadcast_rows)
-    postings = (_field_tokens(docs, SEARCHABLE_FIELDS)
-                .select("eventid", "field", F.explode(F.array_distinct("tokens")).alias("token")))
+    postings = _postings(docs, signatures)
     matched = (postings.join(sig_tokens, ["field", "token"])
                .select("field", "tokens", "eventid").distinct())
     sig_hits = matched.groupBy("field", "tokens").agg(rows_count().alias("hits"))

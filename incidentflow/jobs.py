@@ -47,134 +47,167 @@ def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports over the keyed index ---------------------------------------------------------
 
 def total_count(spark, data_dir):
+    """Number of incidents in the keyed index."""
     return reports.total_count(_docs(spark, data_dir))
 
 
 def is_empty(spark, data_dir):
+    """Whether the index holds no document, so reports can be skipped; reads at most one row."""
     return reports.is_empty(read_table(spark, data_dir, DOCS))
 
 
 def year_range(spark, data_dir):
+    """Earliest and latest incident year; the unknown year 0 takes part."""
     return reports.year_range(_docs(spark, data_dir))
 
 
 def distinct_counts(spark, data_dir):
+    """Exact numbers of distinct countries, regions and attack types."""
     return reports.distinct_counts(_docs(spark, data_dir))
 
 
 def exploration_summary(spark, data_dir):
+    """One-row overview: incidents, year range and distinct countries, regions, attack types."""
     return reports.exploration_summary(_docs(spark, data_dir))
 
 
 def count_by_year(spark, data_dir):
+    """Incidents per year, by year ascending, with the position as rank."""
     return reports.count_by_year(_docs(spark, data_dir))
 
 
 def count_by_month(spark, data_dir):
+    """Incidents per month number over all years, named by value (0 and others are Unknown)."""
     return reports.count_by_month(_docs(spark, data_dir))
 
 
 def count_by_year_month(spark, data_dir):
+    """Incidents and casualties per (year, month), for a monthly trend line."""
     return reports.count_by_year_month(_docs(spark, data_dir))
 
 
 def region_year_trend(spark, data_dir):
+    """Incidents and casualties per (region, year), for one trend line per region."""
     return reports.region_year_trend(_docs(spark, data_dir))
 
 
 def region_attack_matrix(spark, data_dir):
+    """Incidents and casualties for every (region, attack type) pair that occurs."""
     return reports.region_attack_matrix(_docs(spark, data_dir))
 
 
 def casualties_by_region(spark, data_dir):
+    """Casualties (NULL counts read as 0) per region, largest first, ranked."""
     return reports.casualties_by_region(_docs(spark, data_dir))
 
 
 def casualties_by_country(spark, data_dir):
+    """Killed, wounded and casualties per country, largest first, ranked, no cut."""
     return reports.casualties_by_country(_docs(spark, data_dir))
 
 
 def deadliest_attack_types(spark, data_dir, k: int = 5):
+    """The k attack types with the most casualties, wounded included."""
     return reports.deadliest_attack_types(_docs(spark, data_dir), k)
 
 
 def deadliest_incidents(spark, data_dir, k: int = 10):
+    """The k single incidents with the most casualties."""
     return reports.deadliest_incidents(_docs(spark, data_dir), k)
 
 
 def casualty_quantiles(spark, data_dir):
+    """Approximate median, 90th and 99th percentile of casualties per region."""
     return reports.casualty_quantiles(_docs(spark, data_dir))
 
 
 def incident_casualties(spark, data_dir):
+    """Both casualty totals (strict and NULL-as-zero) and the severity band of every incident."""
     return reports.incident_casualties(_docs(spark, data_dir))
 
 
 def severity_distribution(spark, data_dir):
+    """Incidents per severity band."""
     return reports.severity_distribution(_docs(spark, data_dir))
 
 
 def severity_by_region(spark, data_dir):
+    """Incidents per (region, severity band)."""
     return reports.severity_by_region(_docs(spark, data_dir))
 
 
 def top_countries(spark, data_dir, k: int = 10):
+    """The k most frequent countries, ties by name."""
     return reports.top_countries(_docs(spark, data_dir), k)
 
 
 def top_attack_types(spark, data_dir, k: int = 8):
+    """The k most frequent attack types, ties by name."""
     return reports.top_attack_types(_docs(spark, data_dir), k)
 
 
 def top_groups(spark, data_dir, k: int = 20):
+    """The k perpetrator groups named in the most incidents; Unknown is a group like any other."""
     return reports.top_groups(_docs(spark, data_dir), k)
 
 
 def attack_type_share(spark, data_dir, k: int = 8):
+    """The top k attack types, each as a percentage of those k types' incidents."""
     return reports.attack_type_share(_docs(spark, data_dir), k)
 
 
 def country_share(spark, data_dir):
+    """Every country's percentage of all incidents with a country, no cut."""
     return reports.country_share(_docs(spark, data_dir))
 
 
 def top_cities_per_country(spark, data_dir, k: int = 3):
+    """The k cities with the most incidents within every country."""
     return reports.top_cities_per_country(_docs(spark, data_dir), k)
 
 
 def terms_by_year(spark, data_dir, size: int = 50):
+    """Incidents per year ordered by count, the largest buckets kept and the rest counted."""
     return reports.terms_by_year(_docs(spark, data_dir), size)
 
 
 def terms_by_country(spark, data_dir, size: int = 10):
+    """Incidents per exact country name, the largest buckets kept and the rest counted."""
     return reports.terms_by_country(_docs(spark, data_dir), size)
 
 
 def attack_outcome_rates(spark, data_dir):
+    """Per attack type, the share of known outcomes that succeeded and that were suicide attacks."""
     return reports.attack_outcome_rates(_docs(spark, data_dir))
 
 
 def casualties_by_group(spark, data_dir):
+    """Killed, wounded and casualties per perpetrator group, most casualties first."""
     return reports.casualties_by_group(_docs(spark, data_dir))
 
 
 def suicide_share_by_year(spark, data_dir):
+    """Per year, the share of incidents with a known flag that were suicide attacks."""
     return reports.suicide_share_by_year(_docs(spark, data_dir))
 
 
 def weapon_attack_matrix(spark, data_dir):
+    """Incidents and casualties for every (weapon type, attack type) pair that occurs."""
     return reports.weapon_attack_matrix(_docs(spark, data_dir))
 
 
 def index_null_profile(spark, data_dir):
+    """Per index field, how many documents hold NULL and how many hold an empty string."""
     return reports.null_profile(_docs(spark, data_dir))
 
 
 def ingest_daily_volume(spark, data_dir):
+    """Documents written to the index per UTC day of processing time."""
     return reports.ingest_daily_volume(_docs(spark, data_dir))
 
 
 def exploration_report(spark, data_dir):
+    """Every figure of the index overview in long format, from one scan of the index."""
     return exploration.exploration_report(_docs(spark, data_dir))
 
 
@@ -192,50 +225,61 @@ def parse_timestamp(spark, data_dir):
 # -- text ------------------------------------------------------------------------------------------
 
 def tokenize(spark, data_dir):
+    """Word tokens of the plainly analysed text fields of every document."""
     return search.tokenize_fields(_docs(spark, data_dir))
 
 
 def tokenize_stopwords(spark, data_dir):
+    """Word tokens, English stop words removed, of the stop-word-analysed fields."""
     return search.tokenize_stopword_fields(_docs(spark, data_dir))
 
 
 def text_match(spark, data_dir, field: str = "country_txt", query: str = "Republic",
                mode: str = "match"):
+    """Documents whose field matches a search text, by word or by exact value."""
     return search.text_match(_docs(spark, data_dir), field, query, mode)
 
 
 def search_hit_counts(spark, data_dir):
+    """How many documents each stored search request matches, 0 included."""
     return search.search_hit_counts(spread(read_table(spark, data_dir, SEARCH_REQUESTS)),
                                     _docs(spark, data_dir))
 
 
 def summary_term_frequency(spark, data_dir):
+    """Per summary word: documents containing it and total occurrences, no cut."""
     return search.summary_term_frequency(_docs(spark, data_dir))
 
 
 def document_token_counts(spark, data_dir):
+    """Per shared document: word tokens without stop words, and distinct ones."""
     return search.document_token_counts(spread(read_table(spark, data_dir, DOCUMENTS)))
 
 
 # -- CSV input -----------------------------------------------------------------------------------
 
 def csv_discover(spark, data_dir):
+    """The input CSV files (named exactly gtd.csv at any depth) with their line counts; fails if none."""
     return csv_files.discover_from_rows(read_table(spark, data_dir, CSV_ROWS))
 
 
 def csv_scan(spark, data_dir):
+    """The nine used raw cells of every input line with its file and line, unchanged."""
     return cleaning.scan_columns(_lines(spark, data_dir))
 
 
 def reject_rows(spark, data_dir):
+    """Input lines the load rejects for an unreadable date part, with the failing field and cell."""
     return cleaning.reject_rows(_lines(spark, data_dir))
 
 
 def reject_reason_counts(spark, data_dir):
+    """Rejected input lines per first failing date part."""
     return cleaning.reject_reason_counts(_lines(spark, data_dir))
 
 
 def ingest_counts(spark, data_dir):
+    """Lines a load publishes and lines it rejects."""
     return cleaning.ingest_counts(_lines(spark, data_dir))
 
 
@@ -249,18 +293,22 @@ def conform_schema(spark, data_dir):
 
 
 def geo_point(spark, data_dir):
+    """Every input line's coordinates as a range-checked (lat, lon) pair, or NULL."""
     return cleaning.geo_points(_lines(spark, data_dir))
 
 
 def boolean_flags(spark, data_dir):
+    """Every input line's success, suicide and extended cells typed as booleans."""
     return cleaning.boolean_flags(_lines(spark, data_dir))
 
 
 def csv_duplicate_eventids(spark, data_dir):
+    """Ids on more than one input line, with their files and distinct contents."""
     return csv_quality.duplicate_eventids(_lines(spark, data_dir))
 
 
 def country_label_variants(spark, data_dir):
+    """Raw country names that differ only in case or surrounding white space."""
     return csv_quality.country_label_variants(_lines(spark, data_dir))
 
 
@@ -282,30 +330,37 @@ def csv_backfill_keyed_table(spark, data_dir):
 # -- topic ------------------------------------------------------------------------------------------
 
 def json_decode(spark, data_dir):
+    """Every distinct topic record decoded into the ten event fields, with a corruption flag."""
     return topic_analysis.json_decode(_messages(spark, data_dir))
 
 
 def upsert_quarantine(spark, data_dir):
+    """Distinct topic records refused by the keyed table for a missing or blank eventid."""
     return topic_analysis.upsert_quarantine(_messages(spark, data_dir))
 
 
 def eventid_versions(spark, data_dir):
+    """Ids sent more than once: records, distinct payload versions, first and last seen."""
     return topic_analysis.eventid_versions(_messages(spark, data_dir))
 
 
 def approx_distinct_eventids(spark, data_dir):
+    """Estimated distinct eventids per topic partition and overall (HyperLogLog++)."""
     return topic_analysis.approx_distinct_eventids(_messages(spark, data_dir))
 
 
 def message_field_inventory(spark, data_dir):
+    """Every top-level JSON key in the topic, how many records hold it, and whether it is declared."""
     return topic_analysis.message_field_inventory(_messages(spark, data_dir))
 
 
 def late_records(spark, data_dir):
+    """Records older than an earlier-offset record of the same partition, with the lag."""
     return topic_analysis.late_records(_messages(spark, data_dir))
 
 
 def topic_index_reconciliation(spark, data_dir):
+    """Distinct ids found only in the topic, only in the index, and in both."""
     return topic_analysis.topic_index_reconciliation(_messages(spark, data_dir),
                                                      _docs(spark, data_dir))
 
@@ -343,6 +398,7 @@ def stream_upsert_index(spark, data_dir):
 
 
 def stream_dedup_replays(spark, data_dir):
+    """The topic streamed with replayed copies dropped, each record delivered once."""
     run = new_run_dir(spark, "stream_dedup_replays")
     q = feed.start_append(feed.dedup_replays(_message_stream(spark, data_dir)), f"{run}/out",
                           f"{run}/checkpoint", AVAILABLE_NOW)
@@ -359,21 +415,25 @@ def _running(spark, data_dir, name, counts_of, key):
 
 
 def stream_country_counts(spark, data_dir):
+    """Running record counts per country over the topic stream."""
     return _running(spark, data_dir, "stream_country_counts", stream_counts.country_counts,
                     "country_txt")
 
 
 def stream_severity_counts(spark, data_dir):
+    """Running record counts per severity band over the topic stream."""
     return _running(spark, data_dir, "stream_severity_counts", stream_counts.severity_counts,
                     "severity_level")
 
 
 def stream_hourly_ingest_counts(spark, data_dir):
+    """Records per UTC hour of producer time, late records counted in their own hour."""
     return _running(spark, data_dir, "stream_hourly_ingest_counts", stream_counts.hourly_counts,
                     "window_start").select("window_start", "window_end", "records")
 
 
 def stream_progress(spark, data_dir):
+    """Input records of every micro-batch of the topic stream."""
     run = new_run_dir(spark, "stream_progress")
     q = feed.start_progress(_message_stream(spark, data_dir), f"{run}/progress",
                             f"{run}/checkpoint", AVAILABLE_NOW)

@@ -217,6 +217,7 @@ def index_scan(spark, data_dir):
 
 
 def parse_timestamp(spark, data_dir):
+    """Every document's timestamp text next to the UTC instant it names under the accepted formats."""
     return _docs(spark, data_dir).select(
         "eventid", F.col("timestamp").alias("timestamp_text"),
         timestamps.parse_timestamp("timestamp").alias("timestamp"))
@@ -321,6 +322,7 @@ def csv_ingest_publish(spark, data_dir):
 
 
 def csv_backfill_keyed_table(spark, data_dir):
+    """The keyed table loaded from CSV in one batch: cleaned, rejects quarantined, newest line per id."""
     run = new_run_dir(spark, "csv_backfill")
     table = keyed_jobs.backfill_from_csv(spark, _lines(spark, data_dir), f"{run}/table",
                                          f"{run}/quarantine")
@@ -366,12 +368,14 @@ def topic_index_reconciliation(spark, data_dir):
 
 
 def keyed_snapshot_compact(spark, data_dir):
+    """A fresh snapshot of the keyed table from the whole topic, committed atomically."""
     run = new_run_dir(spark, "keyed_snapshot")
     table = keyed_jobs.compact_from_topic(spark, _messages(spark, data_dir), f"{run}/table")
     return table.read().select(*KEYED_COLUMNS)
 
 
 def merge_topic_into_index(spark, data_dir):
+    """The index after merging the topic's newest versions, replacing or inserting whole documents."""
     run = new_run_dir(spark, "merged_index")
     table = keyed_jobs.merge_into_index(spark, _docs(spark, data_dir),
                                         _messages(spark, data_dir), f"{run}/table")
@@ -390,6 +394,7 @@ def stream_console_enrich(spark, data_dir):
 
 
 def stream_upsert_index(spark, data_dir):
+    """The keyed table after streaming the topic into it, newest version per eventid."""
     run = new_run_dir(spark, "stream_upsert_index")
     table = upsert.keyed_table(spark, f"{run}/table")
     run_available(upsert.start_upsert(_message_stream(spark, data_dir), table,
@@ -407,6 +412,7 @@ def stream_dedup_replays(spark, data_dir):
 
 
 def _running(spark, data_dir, name, counts_of, key):
+    """Run a running-count stream to the end of the topic and read its table."""
     run = new_run_dir(spark, name)
     table = stream_counts.counts_table(spark, f"{run}/table", key)
     run_available(stream_counts.start_counts(counts_of(_message_stream(spark, data_dir)), table,

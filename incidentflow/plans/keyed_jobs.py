@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,16 +57,13 @@ def backfill_from_csv(spark: SparkSession, lines: DataFrame, table_path: str,
                       quarantine_path: str, now: datetime | None = None) -> KeyedTable:
     """Write the quarantine and a new committed snapshot of the keyed table.
 
-    The lines are scanned once: both outputs read them from a disk-only copy.
+    Each output reads only the columns it needs from the input, which costs less than
+    keeping a copy of whole lines (summaries included) between the two writes.
     """
-    lines = lines.persist(StorageLevel.DISK_ONLY)
-    try:
-        rows, quarantine = backfill_rows(lines, _run_instant(now))
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
-        table = KeyedTable(spark, table_path, "eventid", CSV_VERSION)
-        table.write_snapshot(rows)
-    finally:
-        lines.unpersist()
+    rows, quarantine = backfill_rows(lines, _run_instant(now))
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    table = KeyedTable(spark, table_path, "eventid", CSV_VERSION)
+    table.write_snapshot(rows)
     return table
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from incidentflow.functions import timestamps
 from incidentflow.operators import cleaning, csv_quality, reports, search, topic_analysis
 from incidentflow.plans import exploration, ingest, keyed_jobs
-from incidentflow.plans.events import KEYED_COLUMNS
+from incidentflow.plans.events import KEYED_COLUMNS, decode_with_version, keyed_rows
 from incidentflow.session import materialize, new_run_dir
 from incidentflow.sources import csv_files
 from incidentflow.sources.tables import (
@@ -384,40 +385,63 @@ def merge_topic_into_index(spark, data_dir):
 
 # -- streams ------------------------------------------------------------------------------------------
 
+def _written_or_empty(spark: SparkSession, read, schema) -> DataFrame:
+    """What a stream wrote, or an empty frame of its schema when no batch ran
+    (an empty topic writes nothing)."""
+    try:
+        return read()
+    except FileNotFoundError:
+        return spark.createDataFrame([], schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stream_console_enrich(spark, data_dir):
     """The console stream: prints each micro-batch untruncated and keeps every row."""
     run = new_run_dir(spark, "stream_console_enrich")
-    q = enrich_stream.start_console_capture(_message_stream(spark, data_dir), f"{run}/out",
-                                            f"{run}/checkpoint", AVAILABLE_NOW)
+    stream = _message_stream(spark, data_dir)
+    q = enrich_stream.start_console_capture(stream, f"{run}/out", f"{run}/checkpoint",
+                                            AVAILABLE_NOW)
     run_available(q)
-    return enrich_stream.read_capture(spark, f"{run}/out")
+    return _written_or_empty(spark, lambda: enrich_stream.read_capture(spark, f"{run}/out"),
+                             enrich_stream.enriched_events(stream).schema)
 
 
 def stream_upsert_index(spark, data_dir):
     """The keyed table after streaming the topic into it, newest version per eventid."""
     run = new_run_dir(spark, "stream_upsert_index")
+    stream = _message_stream(spark, data_dir)
     table = upsert.keyed_table(spark, f"{run}/table")
-    run_available(upsert.start_upsert(_message_stream(spark, data_dir), table,
-                                      trigger=AVAILABLE_NOW))
-    return table.read().select(*KEYED_COLUMNS)
+    run_available(upsert.start_upsert(stream, table, trigger=AVAILABLE_NOW))
+    schema = keyed_rows(decode_with_version(stream)).select(*KEYED_COLUMNS).schema
+    return _written_or_empty(spark, lambda: table.read().select(*KEYED_COLUMNS), schema)
+
+
+def _appended(spark, name, stream):
+    """Run an appending stream to the end of the topic and read what it wrote."""
+    run = new_run_dir(spark, name)
+    q = feed.start_append(stream, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
+    run_available(q)
+    return q, _written_or_empty(
+        spark, lambda: spark.read.schema(stream.schema).parquet(f"{run}/out"), stream.schema)
 
 
 def stream_dedup_replays(spark, data_dir):
     """The topic streamed with replayed copies dropped, each record delivered once."""
-    run = new_run_dir(spark, "stream_dedup_replays")
-    q = feed.start_append(feed.dedup_replays(_message_stream(spark, data_dir)), f"{run}/out",
-                          f"{run}/checkpoint", AVAILABLE_NOW)
-    run_available(q)
-    return spark.read.parquet(f"{run}/out")
+    _, out = _appended(spark, "stream_dedup_replays",
+                       feed.dedup_replays(_message_stream(spark, data_dir)))
+    return out
 
 
 def _running(spark, data_dir, name, counts_of, key):
     """Run a running-count stream to the end of the topic and read its table."""
     run = new_run_dir(spark, name)
     table = stream_counts.counts_table(spark, f"{run}/table", key)
-    run_available(stream_counts.start_counts(counts_of(_message_stream(spark, data_dir)), table,
-                                             trigger=AVAILABLE_NOW))
-    return stream_counts.read_counts(table)
+    counted = counts_of(_message_stream(spark, data_dir))
+    run_available(stream_counts.start_counts(counted, table, trigger=AVAILABLE_NOW))
+    return _written_or_empty(spark, lambda: stream_counts.read_counts(table), counted.schema)
 
 
 def stream_country_counts(spark, data_dir):
@@ -444,7 +468,8 @@ def stream_progress(spark, data_dir):
     q = feed.start_progress(_message_stream(spark, data_dir), f"{run}/progress",
                             f"{run}/checkpoint", AVAILABLE_NOW)
     run_available(q)
-    return feed.read_progress(spark, f"{run}/progress")
+    return _written_or_empty(spark, lambda: feed.read_progress(spark, f"{run}/progress"),
+                             "batch_id long, records long")
 
 
 def stream_rate_limit(spark, data_dir, max_records: int = 10_000):
@@ -456,20 +481,16 @@ def stream_rate_limit(spark, data_dir, max_records: int = 10_000):
     run = new_run_dir(spark, "stream_rate_limit")
     write_topic(_messages(spark, data_dir), f"{run}/topic", max_records_per_file=max_records)
     stream = stream_topic(spark, f"{run}/topic", max_files_per_trigger=1)
-    q = feed.start_append(stream.select("partition", "offset", "timestamp"), f"{run}/out",
-                          f"{run}/checkpoint", AVAILABLE_NOW)
-    run_available(q)
+    q, out = _appended(spark, "stream_rate_limit_out", stream.select("partition", "offset", "timestamp"))
     feed.check_rate_limit(q, max_records)
-    return spark.read.parquet(f"{run}/out")
+    return out
 
 
 def stream_start_position(spark, data_dir, start: str = "2026-02-15 00:00:00"):
     """Stream from the first offset of each partition at or after ``start`` (an
     instant, "earliest" or "latest").  The starting offsets are resolved once, when
     the query starts, and kept fixed for its whole run."""
-    run = new_run_dir(spark, "stream_start_position")
     starts = materialize(feed.start_offsets_table(_messages(spark, data_dir), start))
-    q = feed.start_append(feed.from_offsets(_message_stream(spark, data_dir), starts),
-                          f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
-    run_available(q)
-    return spark.read.parquet(f"{run}/out")
+    _, out = _appended(spark, "stream_start_position",
+                       feed.from_offsets(_message_stream(spark, data_dir), starts))
+    return out

@@ -1,8 +1,7 @@
 """DuckDB SQL stating what each exactly-defined query returns.
 
-The SQL files sit beside the operators they describe (``operators/sql`` and
-``streaming/sql``); each reads the incident tables registered as views under their
-table names.  Approximate queries (quantiles, distinct estimates) and jobs with a
+The SQL files sit beside the code they describe, in the ``sql`` folder of its
+package; each reads the incident tables registered as views under their table names.  Approximate queries (quantiles, distinct estimates) and jobs with a
 processing-time column have no entry; tests check those another way.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ["operators/sql", "streaming/sql"]
+_FOLDERS = ["sources/sql", "operators/sql", "plans/sql", "streaming/sql"]
 
 
 def load_oracles() -> dict[str, str]:

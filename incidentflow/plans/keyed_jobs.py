@@ -67,19 +67,26 @@ def backfill_from_csv(spark: SparkSession, lines: DataFrame, table_path: str,
     return table
 
 
+def _newest_topic_versions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(newest decoded record per eventid, records without an eventid and why)."""
+    kept, quarantined = split_by_key(decode_with_version(messages), "eventid")
+    refused = quarantined.select(F.col("msg_partition").alias("partition"),
+                                 F.col("msg_offset").alias("offset"), "reason")
+    return newest_per_key(kept, "eventid", VERSION_COLUMNS), refused
+
+
 def topic_snapshot_rows(messages: DataFrame, processed_at=None) -> tuple[DataFrame, DataFrame]:
     """(newest keyed row per eventid over all records, quarantined records)."""
-    decoded = decode_with_version(messages)
-    kept, quarantined = split_by_key(decoded, "eventid")
-    newest = newest_per_key(kept, "eventid", VERSION_COLUMNS)
-    return keyed_rows(newest, processed_at), quarantined.select(
-        F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"), "reason")
+    newest, refused = _newest_topic_versions(messages)
+    return keyed_rows(newest, processed_at), refused
 
 
 def compact_from_topic(spark: SparkSession, messages: DataFrame, table_path: str,
                        now: datetime | None = None) -> KeyedTable:
-    """Write a fresh snapshot of the whole topic's newest rows and commit it."""
-    rows, _ = topic_snapshot_rows(messages, _run_instant(now))
+    """Write a fresh snapshot of the whole topic's newest rows and commit it; the
+    records without an eventid go to ``_quarantine/compaction`` in the table folder."""
+    rows, refused = topic_snapshot_rows(messages, _run_instant(now))
+    refused.write.mode("overwrite").parquet(f"{table_path}/_quarantine/compaction")
     table = KeyedTable(spark, table_path, "eventid", VERSION_COLUMNS)
     table.write_snapshot(rows)
     return table
@@ -97,9 +104,7 @@ def merge_rows(docs: DataFrame, messages: DataFrame) -> DataFrame:
     processed_timestamp (the record time for written rows) so a second merge of the
     same records changes nothing.
     """
-    decoded = decode_with_version(messages)
-    kept, _ = split_by_key(decoded, "eventid")
-    newest = newest_per_key(kept, "eventid", VERSION_COLUMNS)
+    newest, _ = _newest_topic_versions(messages)
     topic = newest.select(*[F.col(c).alias(f"t_{c}") for c in newest.columns])
     joined = docs.join(topic, docs["eventid"] == topic["t_eventid"], "full_outer")
     take = F.col("t_eventid").isNotNull() & (
@@ -127,7 +132,10 @@ def merge_rows(docs: DataFrame, messages: DataFrame) -> DataFrame:
 
 def merge_into_index(spark: SparkSession, docs: DataFrame, messages: DataFrame,
                      table_path: str) -> KeyedTable:
-    """Write the merged index as one new snapshot, committed in one step."""
+    """Write the merged index as one new snapshot, committed in one step; the records
+    without an eventid go to ``_quarantine/merge`` in the table folder."""
+    _newest_topic_versions(messages)[1].write.mode("overwrite").parquet(
+        f"{table_path}/_quarantine/merge")
     table = KeyedTable(spark, table_path, "eventid", ["processed_timestamp"])
     table.write_snapshot(merge_rows(docs, messages))
     return table

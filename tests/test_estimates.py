@@ -98,3 +98,17 @@ def test_newest_per_key_combines_map_side(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y")], "k string, v int, p string")
     plan = newest_per_key(df, "k", ["v"])._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
+
+
+def test_compaction_and_merge_quarantine_missing_ids(spark, data_root, scratch):
+    from incidentflow.operators.topic_analysis import upsert_quarantine
+    from incidentflow.plans.keyed_jobs import compact_from_topic, merge_into_index
+    folder = f"{data_root}/odd"
+    msgs = read_topic(spark, f"{folder}/incident_messages.parquet")
+    docs = spark.read.parquet(f"{folder}/incident_docs.parquet")
+    expected = sorted(map(tuple, upsert_quarantine(msgs).collect()))
+    compact_from_topic(spark, msgs, f"{scratch}/c")
+    merge_into_index(spark, docs, msgs, f"{scratch}/m")
+    for path in (f"{scratch}/c/_quarantine/compaction", f"{scratch}/m/_quarantine/merge"):
+        got = sorted(map(tuple, spark.read.parquet(path).distinct().collect()))
+        assert got == expected and got

@@ -27,3 +27,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     df = jobs.top_countries(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<country_txt:string>" in plan
+
+
+BATCH_JOBS = sorted(n for n in dir(jobs) if not n.startswith(("_", "stream_")) and callable(getattr(jobs, n))
+                    and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
+
+
+def test_no_cross_or_nested_loop_joins(spark, data_root):
+    for name in BATCH_JOBS:
+        plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name

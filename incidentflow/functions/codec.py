@@ -31,7 +31,8 @@ def decode_events(df: DataFrame, keep: list | None = None, value: str = "value")
     A NULL value or anything but one complete JSON object gives all ten NULL and
     corrupt true.  A key of the wrong type is NULL alone; unknown keys are ignored.
     The value is parsed once into a struct and the fields are picked from it in a
-    second projection, so the parser does not run once per field.
+    second projection, so the parser does not run once per field, nor again for a
+    filter on the result.
     """
     keep = list(keep or [])
     text = F.col(value).cast("string")
@@ -46,4 +47,7 @@ def decode_events(df: DataFrame, keep: list | None = None, value: str = "value")
             # JSON text; only a quoted value is text.
             value = F.when(F.col("_text").rlike(f'"{f}"\\s*:\\s*"'), value)
         fields.append(F.when(~F.col("corrupt"), value).alias(f))
-    return staged.select(*kept, *fields, "corrupt")
+    # The row leaves through a one-element inline: a later filter on a decoded field
+    # (say, a usable eventid) then stays above the parser instead of being pushed
+    # below it with the parser copied in, which would parse every value twice.
+    return staged.select(F.inline(F.array(F.struct(*kept, *fields, "corrupt"))))

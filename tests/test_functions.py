@@ -15,6 +15,7 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_date_part_rules(spark):
+    # Dirty cells made up for the test.
     cells = ["7", "007", "", None, " 7 ", "+7", "-9", "3.0", "1e3", "n/a", " ", "3\n",
              "99999999999", "13"]
     got = one_col(spark, cells, coerce.date_part)
@@ -109,6 +110,7 @@ def test_analyzers(spark, value, plain, stopped):
 
 
 def test_decode_cases(spark):
+    # Broken and odd JSON values made up for the test.
     values = ['{"nkill":"3","nwound":4}', '{"eventid": "1", "iyear": 2010, "nkill": 3',
               "not json", None, "[1, 2]", '{"eventid":"9","gname":"x","nkill":2147483647}', ""]
     df = spark.createDataFrame([(None if v is None else bytearray(v, "utf-8"),) for v in values],
@@ -127,6 +129,7 @@ def test_encode_writes_nulls(spark):
 
 
 def test_decode_refuses_non_text_for_text_keys(spark):
+    # Mistyped JSON values made up for the test.
     values = ['{"eventid": 123, "country_txt": "A", "nkill": 1}',
               '{"eventid":"x","region_txt":{"a":1},"timestamp":null}',
               '{"eventid" : "y", "summary_of": "eventid"}']

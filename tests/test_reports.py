@@ -11,6 +11,7 @@ DOC_SCHEMA = ("eventid string, iyear int, imonth int, country_txt string, region
 
 
 def docs_of(spark, rows):
+    """Index documents made up for the test; unspecified fields take plain defaults."""
     full = []
     for i, r in enumerate(rows):
         base = {"eventid": f"e{i}", "iyear": 2000, "imonth": 1, "country_txt": "C", "region_txt": "R",

@@ -21,6 +21,7 @@ def test_decode_undoes_encode(spark, rows):
     assert sorted(map(repr, decoded.collect())) == sorted(map(repr, df.collect()))
 
 
+# Dirty cell spellings made up for the test.
 cells = st.one_of(st.none(), st.sampled_from(["", " ", "7", " 7 ", "+7", "-9", "007", "3.0", "n/a",
                                               "1e3", "3\n", "99999999999", "2147483647", "٣"]))
 

@@ -21,16 +21,9 @@ KEYS = ["iyear", "imonth", "country_txt", "region_txt", "attacktype1_txt"]
 def grouped_totals(docs: DataFrame) -> DataFrame:
     """Per grouping key (and the grand total): dimension, key text, count, casualties."""
     base = docs.select(*[F.col(k) for k in KEYS], casualties_filled().alias("cas"))
-    sets = ", ".join(f"({k})" for k in KEYS) + ", ()"
-    base.createOrReplaceTempView("_exploration_base")
-    try:
-        agg = base.sparkSession.sql(f"""
-            SELECT {', '.join(KEYS)}, grouping_id() AS gid,
-                   count(*) AS n, sum(cas) AS cas
-            FROM _exploration_base
-            GROUP BY GROUPING SETS ({sets})""")
-    finally:
-        base.sparkSession.catalog.dropTempView("_exploration_base")
+    agg = (base.groupingSets([[k] for k in KEYS] + [[]], *KEYS)
+           .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"),
+                F.sum("cas").alias("cas")))
     n = len(KEYS)
     dim = F.lit("total")
     key = F.lit(None).cast("string")

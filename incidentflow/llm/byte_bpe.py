@@ -1,7 +1,8 @@
 """Byte-level BPE over whole texts, with character offsets, and exact decoding.
 
-The vocabulary writes each byte as one visible character.  Encoding runs the tokenizers
-library over Arrow batches; decoding looks the characters of each token up in the reversed
+The vocabulary writes each byte as one visible character.  Encoding splits
+the texts of an Arrow batch into words, maps their bytes to those characters and has the
+tokenizers library merge them; decoding looks the characters of each token up in the reversed
 byte table and joins the bytes before reading them as UTF-8, so characters that were split
 between tokens come back whole.
 """
@@ -18,10 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-#: Characters given to the tokenizer at once.  Its result takes some hundred bytes a token.
+#: Characters split into words at once.
 PIECE = 1 << 16
+#: What the vocabulary merges separately: a contraction, or letters, digits or other signs with
+#: the space before them, or white space.
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A space between two other characters always starts a new word of the split pattern.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Words whose tokens a task remembers, and the longest of them.
+REMEMBERED, REMEMBERED_CHARS = 200_000, 40
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -30,16 +37,6 @@ def vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-@lru_cache(1)
-def _tokenizer(spec: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
-
-
 def byte_table() -> dict[str, int]:
     """The byte that each character of the vocabulary stands for.
 
@@ -50,11 +47,43 @@ def byte_table() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+class WordCoder:
+    """The merges of a tokenizer file, applied to single words in their byte characters."""
+
+    def __init__(self, spec: str):
+        import regex
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(spec)
+        table = byte_table()
+        characters = {b: c for c, b in table.items()}
+        self.characters = [characters[b] for b in range(256)]
+        self.model = tokenizer.model
+        self.words = regex.compile(SPLIT)
+        self.bytes = {i: bytes(table[c] for c in token)
+                      for token, i in tokenizer.get_vocab(with_added_tokens=False).items()
+                      if table.keys() >= set(token)}
+        self.known: dict[str, bytes] = {}
+
+    def tokens(self, word: str) -> list:
+        """The word's tokens; each has a character for every byte it covers."""
+        return self.model.tokenize("".join(map(self.characters.__getitem__, word.encode())))
+
+    def ids(self, word: str) -> bytes:
+        """The word's token ids as 32-bit integers."""
+        found = self.known.get(word)
+        if found is None:
+            found = np.array([t.id for t in self.tokens(word)], np.int32).tobytes()
+            if len(word) <= REMEMBERED_CHARS:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[word] = found
+        return found
+
+
 @lru_cache(1)
-def _token_bytes(spec: str) -> dict[int, bytes]:
-    table = byte_table()
-    return {i: bytes(table[c] for c in token) if set(token) <= table.keys() else token.encode()
-            for token, i in _tokenizer(spec).get_vocab().items()}
+def _coder(spec: str) -> WordCoder:
+    return WordCoder(spec)
 
 
 def pieces(text: str) -> Iterator[tuple[int, str]]:
@@ -69,31 +98,21 @@ def pieces(text: str) -> Iterator[tuple[int, str]]:
     yield start, text[start:]
 
 
-def _encoded(spec: str, texts: pa.Array) -> Iterator[list]:
-    """The encodings of each text's pieces, with where each piece starts."""
-    tokenizer = _tokenizer(spec)
-    waiting: list[list[tuple[int, str]]] = []
-    size = 0
-
-    def flush() -> Iterator[list]:
-        flat = [piece for parts in waiting for _, piece in parts]
-        done = iter(tokenizer.encode_batch(flat, add_special_tokens=False))
-        for parts in waiting:
-            yield [(start, next(done)) for start, _ in parts]
-
-    for text in texts:
-        text = text.as_py() or ""
-        if len(text) > 4 * PIECE:  # by itself, a piece at a time
-            yield from flush()
-            waiting, size = [], 0
-            yield ((start, tokenizer.encode(piece, add_special_tokens=False)) for start, piece in pieces(text))
-            continue
-        waiting.append(list(pieces(text)))
-        size += len(text)
-        if size > 4 * PIECE:
-            yield from flush()
-            waiting, size = [], 0
-    yield from flush()
+def text_ids(coder: WordCoder, text: str) -> bytes:
+    """The token ids of a text as 32-bit integers."""
+    return b"".join(b"".join(map(coder.ids, coder.words.findall(piece))) for _, piece in pieces(text))
+
+
+def text_tokens(coder: WordCoder, text: str) -> Iterator[dict]:
+    """Each token of a text with the characters it covers."""
+    for at, piece in pieces(text):
+        for word in coder.words.finditer(piece):
+            owner = [i for i, c in enumerate(word[0], at + word.start()) for _ in c.encode()]
+            first = 0
+            for token in coder.tokens(word[0]):
+                end = first + len(token.value)
+                yield {"id": token.id, "start": owner[first], "end": owner[end - 1] + 1}
+                first = end
 
 
 def encode(text: Column, spec: str) -> Column:
@@ -104,11 +123,13 @@ def encode(text: Column, spec: str) -> Column:
     """
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        flat = [np.concatenate([np.asarray(e.ids, np.int32) for _, e in parts]) for parts in _encoded(spec, texts)]
-        ends = np.cumsum([0, *map(len, flat)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(flat) if flat else np.empty(0, np.int32))
+        coder = _coder(spec)
+        coded = [text_ids(coder, t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(coded), np.int32))
 
-    return ids(text)
+    # Spark repeats a deterministic function for each use of its result.
+    return ids.asNondeterministic()(text)
 
 
 def encode_with_offsets(text: Column, spec: str) -> Column:
@@ -118,10 +139,8 @@ def encode_with_offsets(text: Column, spec: str) -> Column:
     """
     @arrow_udf("array<struct<id: int, start: int, end: int>>")
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [[{"id": i, "start": at + a, "end": at + b} for at, e in parts for i, (a, b) in zip(e.ids, e.offsets)]
-             for parts in _encoded(spec, texts)],
-            pa.list_(pa.struct([("id", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])))
+        return pa.array([list(text_tokens(_coder(spec), t.as_py() or "")) for t in texts],
+                        pa.list_(pa.struct([("id", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return tokens(text)
 
@@ -130,7 +149,7 @@ def decode(ids: Column, spec: str) -> Column:
     """The bytes that each array of token ids stands for; null ids give null."""
     @arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
-        table = _token_bytes(spec)
+        table = _coder(spec).bytes
         return pa.array([None if ids is None else b"".join(map(table.__getitem__, ids))
                          for ids in (one.as_py() for one in lists)], pa.binary())
 

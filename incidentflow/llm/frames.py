@@ -62,7 +62,7 @@ def fixed_width(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> n
 
 
 class BitTable:
-    """A set of long values as bits of their hashes: never misses one, may take others for one.
+    """A set of long values as bits for their lowest digits: never misses one, may take others for one.
 
     It is at most 32 MB whatever the number of values, so tasks can be given it as a filter
     before an exact join.  With far more values than bits it filters less, and no result
@@ -79,7 +79,7 @@ class BitTable:
         """The non-null values of a column of ``df``."""
         values = df.select(F.col(column).alias("v")).where("v is not null")
         bits = min(cls.BITS[1], max(cls.BITS[0], 1 << (16 * values.count()).bit_length()))
-        place = F.expr(f"(v ^ shiftrightunsigned(v, 32)) * 2654435761L & {bits - 1}L")
+        place = F.expr(f"(v ^ shiftrightunsigned(v, 32)) & {bits - 1}L")
         rows = (values.select(place.alias("p"))
                 .groupBy(F.shiftright("p", 6).alias("at"))
                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("word"))
@@ -91,10 +91,18 @@ class BitTable:
     def has(self, values: np.ndarray | pa.Array) -> np.ndarray:
         """Whether each value may be in the set."""
         v = np.asarray(values).astype(np.int64).view(np.uint64)
-        bit = (v ^ (v >> np.uint64(32))) * np.uint64(2654435761) & np.uint64(len(self.table) * 64 - 1)
+        bit = (v ^ (v >> np.uint64(32))) & np.uint64(len(self.table) * 64 - 1)
         word = self.table[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64)
         return (word >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+    def column(self, values: Column) -> Column:
+        """Whether each value of a column may be in the set; false for null."""
+        @F.arrow_udf("boolean")
+        def has(v: pa.Array) -> pa.Array:
+            return pc.and_(pa.array(self.has(v.fill_null(0))), v.is_valid())
+
+        return has(values)
+
 
 def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray,
                        label: np.ndarray | None = None) -> np.ndarray:

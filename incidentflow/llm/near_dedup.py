@@ -254,3 +254,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps."""
+    dropped = written(near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct(), "near_dropped")
+    may_go = BitTable.of(dropped, "doc_id").column(F.col("doc_id"))
+    # Only documents that may have to go are shuffled for the exact join.
+    return docs.where(~may_go).unionByName(docs.where(may_go).join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns)))

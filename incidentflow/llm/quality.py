@@ -97,12 +97,22 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
         penalty *= 2
 
 
-def _scored(measured: DataFrame, weights: np.ndarray) -> DataFrame:
-    @F.arrow_udf("double")
-    def score(x: pa.Array) -> pa.Array:
-        return pa.array(np.clip((1 + fixed_width(x, np.float32) @ weights) / 2, 0, 1))
+def learn_quality(measured: DataFrame, labels: DataFrame, folds: int, fold: int) -> np.ndarray:
+    """Weights learnt from measured documents outside the held-out fold and their good labels."""
+    learnt = measured.where("not held_out")
+    known = labels.where("quality is not null").select("doc_id", "quality").distinct()
+    known = known.where(~held_out("doc_id", folds, fold))
+    prior = known.agg(F.avg("quality")).first()[0]
+    good = second_moments(learnt.join(known.where("quality = 1"), "doc_id"))
+    return fit(good, second_moments(learnt), 0.5 if prior is None else prior)
+
+
+def _score(x: np.ndarray, weights: np.ndarray) -> pa.Array:
+    return pa.array(np.clip((1 + x.astype(float) @ weights) / 2, 0, 1))
 
-    return measured.withColumn("score", score("features"))
+
+def _measured(docs: DataFrame, folds: int, fold: int) -> DataFrame:
+    return written(features(docs).withColumn("held_out", held_out("doc_id", folds, fold)), "quality_features")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
@@ -113,12 +123,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
     learning.  The share of good documents is taken from the labels outside that fold, or as
     one half without any.  Null labels are left out, and empty texts share one score.
     """
-    measured = written(features(docs).withColumn("held_out", held_out("doc_id", folds, fold)), "quality_features")
-    learnt = measured.where("not held_out")
-    known = labels.where("quality is not null").select("doc_id", "quality").distinct()
-    known = known.where(~held_out("doc_id", folds, fold))
-    prior = known.agg(F.avg("quality")).first()[0]
-    good = second_moments(learnt.join(known.where("quality = 1"), "doc_id"))
-    weights = fit(good, second_moments(learnt), 0.5 if prior is None else prior)
-    return _scored(measured, weights).select(
-        "doc_id", "held_out", "score", (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted"))
+    measured = _measured(docs, folds, fold)
+    weights = learn_quality(measured, labels, folds, fold)
+    score = F.arrow_udf(lambda x: _score(fixed_width(x, np.float32), weights), "double").asNondeterministic()
+    return measured.select("doc_id", "held_out", score("features").alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``score_quality`` predicts to be good."""
+    weights = learn_quality(_measured(docs, folds, fold), labels, folds, fold)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [text_features((t.as_py() or "").encode()) for t in texts]
+        return _score(np.array(found, np.float32).reshape(-1, FEATURES), weights)
+
+    return docs.where(score("text") >= ACCEPT_FROM)

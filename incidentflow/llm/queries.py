@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentflow.llm.byte_bpe import decode, encode, vocabulary
+from incidentflow.llm.embedding_dedup import near_duplicate_vectors
 from incidentflow.llm.exact_dedup import mark_copies
+from incidentflow.llm.language_id import identify_languages
 from incidentflow.llm.near_dedup import near_duplicates
+from incidentflow.llm.quality import score_quality
+from incidentflow.llm.repeated_passages import remove_repeats
+from incidentflow.llm.source_mix import mix_sources
 from incidentflow.llm.url_filter import judge_urls
 from incidentflow.sources.tables import read_table
 
@@ -37,3 +42,29 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal but for white space."""
     return mark_copies(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    return (remove_repeats(read_table(spark, data_dir, "documents"), length=100)
+            .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label linked by a cosine of 0.98 or more, over any chain of links."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix by source weights takes from each document."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, learnt from the labelled good ones."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document by code length."""
+    return identify_languages(read_table(spark, data_dir, "documents"))

@@ -132,7 +132,8 @@ def components(links: DataFrame, name: str) -> DataFrame:
     """
     links = written(links.select("node", "parent").distinct(), name)
     while True:
-        best = links.groupBy("node").agg(F.min("parent").alias("best"))
+        # Written, so that Spark can split the join of a parent that most nodes share.
+        best = written(links.groupBy("node").agg(F.min("parent").alias("best")), name)
         others = (links.join(best, "node").where("parent != best")
                   .select(F.col("parent").alias("node"), F.col("best").alias("parent"),
                           F.lit(True).alias("moved")))

@@ -10,8 +10,9 @@ of all passages from the anchor on becomes, by one stable sort on the byte befor
 from one byte earlier.  No step sorts whole suffixes again, and in each order equal strings
 stand side by side as an interval, whose earliest member is the one that stays.
 
-Very frequent anchors would bring too many passages together.  Their strings meet one by one,
-each map task sending only its first of each.
+Frequent anchors, such as those in common lines, would bring too many passages together.  Their
+passages are cut into parts that meet by the 81 bytes that all strings of a part share.  Of equal
+passages, a map task sends the first only.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from incidentflow.llm.frames import BitTable, written
 from incidentflow.llm.shingles import byte_sums, mix
 
 ANCHOR = 20
-#: Occurrences from which an anchor's strings are sent one by one.
-FREQUENT = 1000
-#: Strings looked at together in a long text, passages compared together, and frequent strings
-#: held in a map task.
-PIECE, HELD_PASSAGES, HELD_STRINGS = 1 << 17, 1 << 14, 1 << 17
+#: Occurrences from which an anchor's passages are cut into parts of so many strings.
+FREQUENT, SHIFT = 1000, 20
+#: Strings looked at together in a long text, passages compared together, and passages held in
+#: a map task.
+PIECE, HELD_PASSAGES, HELD_ROWS = 1 << 17, 1 << 14, 1 << 16
 
 
 def string_anchors(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -97,58 +98,61 @@ def _order(doc_id: np.ndarray, place: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parts(first: int, count: int, anchor: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """Cut a run of strings into parts that have most of their bytes in common.
+
+    Yields the first string, the number of strings and where the common bytes start.  The cuts
+    lie at fixed distances from the anchor, so equal strings are in parts with equal common bytes.
+    """
+    while count:
+        back = (anchor - first) // SHIFT * SHIFT  # of the last string in this part
+        some = min(count, anchor - back - first + 1)
+        yield first, some, anchor - back
+        first, count = first + some, count - some
+
+
 def _passages(repeated: BitTable, frequent: BitTable, length: int):
     """A function from documents to passages whose strings may occur elsewhere.
 
-    A row without passage is a string that the same task has seen earlier in the corpus.
+    A row without passage is a span that the same task has seen earlier in the corpus; its
+    ``anchor`` is where it ends.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        single: list[tuple[int, np.ndarray, np.ndarray]] = []
-
-        def first_of_each() -> pa.RecordBatch:
-            ids = np.repeat([d for d, *_ in single], [len(s) for _, s, _ in single])
-            starts = np.concatenate([s for _, s, _ in single])
-            strings = np.concatenate([x for *_, x in single])
-            same = np.unique(strings.view(f"V{length}").ravel(), return_inverse=True)[1]
-            when = _order(ids, starts)
-            first = np.full(same.max() + 1, len(ids))
-            np.minimum.at(first, same, when)
-            known = when > first[same]
-            sums = np.zeros(len(ids), np.uint64)
-            for column in range(0, length, 4):
-                part = np.ascontiguousarray(strings[:, column:column + 4]).astype(np.uint64)
-                for i in range(part.shape[1]):
-                    sums = sums * np.uint64(0x100000001B3) + part[:, i]
+        import xxhash
+
+        seen: dict[tuple[int, bytes], tuple[int, int, int, int]] = {}
+        later: list[tuple] = []
+
+        def add(bucket: int, doc_id: int, start: int, anchor: int, passage: bytes) -> None:
+            key, new = (anchor - start, passage), (doc_id, start, anchor, bucket)
+            old = seen.setdefault(key, new)
+            if old[:2] != new[:2]:
+                seen[key], copy = min(old, new), max(old, new)
+                later.append((hash(copy[:2]), copy[0], copy[1], copy[1] + len(passage), None))
+
+        def rows() -> pa.RecordBatch:
+            found = later + [(b, d, s, p, passage) for (_, passage), (d, s, p, b) in seen.items()]
             return pa.RecordBatch.from_arrays(
-                [pa.array(mix(sums).view(np.int64)), pa.array(ids), pa.array(starts), pa.array(starts),
-                 pa.array([None if k else x.tobytes() for k, x in zip(known.tolist(), strings)], pa.binary())],
-                schema=_PASSAGES)
+                [pa.array(c, f.type) for c, f in zip(zip(*found), _PASSAGES)], schema=_PASSAGES)
 
-        held = 0
         for doc_id, text in _documents(batches):
-            data = np.frombuffer(text, np.uint8)
-            for first, count, place, key in string_anchors(data, length):
+            for runs in string_anchors(np.frombuffer(text, np.uint8), length):
+                key = runs[-1]
                 wanted = repeated.has(key)
-                often = wanted & frequent.has(key)
-                for s, n, p, k in zip(*(x[wanted & ~often].tolist() for x in (first, count, place, key))):
-                    rows.append((k, doc_id, s, p, text[s:s + n - 1 + length]))
-                if often.any():
-                    starts = np.repeat(first[often] - np.cumsum(count[often]) + count[often], count[often])
-                    starts += np.arange(len(starts))
-                    for some in np.array_split(starts, len(starts) // HELD_STRINGS + 1):
-                        single.append((doc_id, some, np.lib.stride_tricks.sliding_window_view(data, length)[some]))
-                        held += len(some)
-                        if held >= HELD_STRINGS:
-                            yield first_of_each()
-                            single, held = [], 0
-            if len(rows) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PASSAGES)], schema=_PASSAGES)
-                rows = []
-        if single:
-            yield first_of_each()
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PASSAGES)], schema=_PASSAGES)
+                often = frequent.has(key[wanted]).tolist()
+                for s, n, p, k, split in zip(*(x[wanted].tolist() for x in runs), often):
+                    if split:
+                        for start, some, common in _parts(s, n, p, length):
+                            core = xxhash.xxh3_64_digest(text[common:common + length - SHIFT + 1])
+                            add(int.from_bytes(core, signed=True), doc_id, start, p, text[start:start + some - 1 + length])
+                    else:
+                        add(k, doc_id, s, p, text[s:s + n - 1 + length])
+                if len(seen) + len(later) >= HELD_ROWS:
+                    yield rows()
+                    seen.clear()
+                    later.clear()
+        if seen:
+            yield rows()
 
     return cut
 
@@ -199,9 +203,7 @@ def _spans(length: int):
             table = pa.Table.from_batches([batch])
             known = table.filter(table["passage"].is_null())
             if known.num_rows:
-                start = known["start"].to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [known["doc_id"].combine_chunks(), pa.array(start), pa.array(start + length)], schema=_SPANS)
+                yield known.select(["doc_id", "start", "anchor"]).combine_chunks().rename_columns(_SPANS.names).to_batches()[0]
             table = table.filter(table["passage"].is_valid())
             held = table if held is None else pa.concat_tables([held, table])
             if held.num_rows >= HELD_PASSAGES:

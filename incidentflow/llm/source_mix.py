@@ -85,6 +85,7 @@ def _takes(targets: dict[str | None, float], sizes: dict[str | None, int]):
         size, target = sizes[key[0].as_py()], targets[key[0].as_py()]
         repeats = min(MOST_REPEATS, int(target // size)) if size else 0
         rest = round(target - repeats * size) if repeats < MOST_REPEATS else 0
+        lengths = lengths.sort_by("size")  # the same choice whatever order the rows come in
         length = lengths["size"].to_numpy()
         take = np.zeros(len(length), np.int64)
         some = length > 0

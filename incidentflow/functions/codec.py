@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incidentflow.schema import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -17,37 +18,46 @@ def encode_event(*cols: Column | str) -> Column:
 
 def is_corrupt(text: Column) -> Column:
     """True when the text is NULL or not exactly one complete JSON object."""
-    # json_object_keys accepts only an object but stops reading after it; the closing
-    # brace at the end rules out trailing text.
-    ends_with_brace = F.btrim(text, F.lit(" \t\n\r")).endswith("}")
-    whole_object = F.json_object_keys(text).isNotNull() & ends_with_brace
-    return F.coalesce(~whole_object, F.lit(True))
-
-
-def decode_events(df: DataFrame, keep: list | None = None, value: str = "value") -> DataFrame:
-    """The columns in ``keep``, the ten event fields decoded from a UTF-8 JSON value,
-    and ``corrupt``.
-
-    A NULL value or anything but one complete JSON object gives all ten NULL and
-    corrupt true.  A key of the wrong type is NULL alone; unknown keys are ignored.
-    The value is parsed once into a struct and the fields are picked from it in a
-    second projection, so the parser does not run once per field, nor again for a
-    filter on the result.
+    # Spark's functions stop reading after the first value.  Inside a longer text they have to
+    # read on: as one element of an array, and as the first of exactly two keys.
+    keys = F.json_object_keys(F.concat(F.lit('{"doc":'), text, F.lit(',"end_of_value":1}')))
+    one_object = (F.json_object_keys(text).isNotNull()
+                  & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                  & (keys == F.array(F.lit("doc"), F.lit("end_of_value")))
+                  & F.btrim(text, F.lit(" \t\n\r")).endswith("}"))
+    return F.coalesce(~one_object, F.lit(True))
+
+
+def _parsed_schema(fields: list[str]) -> T.StructType:
+    """Text keys as variants, which keep the type of the JSON value."""
+    return T.StructType([T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType)
+                         for f in EVENT_SCHEMA.fields if f.name in fields])
+
+
+def decode_events(df: DataFrame, keep: list | None = None, value: str = "value",
+                  fields: list[str] | None = None) -> DataFrame:
+    """The columns in ``keep``, the event fields decoded from a UTF-8 JSON value, and
+    ``corrupt``.
+
+    ``fields`` names the fields to decode, all ten by default.  A NULL value or anything
+    but one complete JSON object gives them all NULL and corrupt true.  A key of the
+    wrong type is NULL alone; unknown keys are ignored.  The value is parsed once into a
+    struct and the fields are picked from it in a second projection, so the parser does
+    not run once per field, nor again for a filter on the result.
     """
     keep = list(keep or [])
+    names = [f for f in EVENT_FIELDS if fields is None or f in fields]
     text = F.col(value).cast("string")
-    staged = df.select(*keep, text.alias("_text"), F.from_json(text, EVENT_SCHEMA).alias("_event"),
+    staged = df.select(*keep, F.from_json(text, _parsed_schema(names)).alias("_event"),
                        is_corrupt(text).alias("corrupt"))
     kept = [F.col(n) for n in staged.columns[:len(keep)]]
-    fields = []
-    for f in EVENT_FIELDS:
+    decoded = []
+    for f in names:
         value = F.col("_event")[f]
         if f in TEXT_FIELDS:
-            # Spark's parser reads a number or object given for a text key as its
-            # JSON text; only a quoted value is text.
-            value = F.when(F.col("_text").rlike(f'"{f}"\\s*:\\s*"'), value)
-        fields.append(F.when(~F.col("corrupt"), value).alias(f))
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        decoded.append(F.when(~F.col("corrupt"), value).alias(f))
     # The row leaves through a one-element inline: a later filter on a decoded field
     # (say, a usable eventid) then stays above the parser instead of being pushed
     # below it with the parser copied in, which would parse every value twice.
-    return staged.select(F.inline(F.array(F.struct(*kept, *fields, "corrupt"))))
+    return staged.select(F.inline(F.array(F.struct(*kept, *decoded, "corrupt"))))

@@ -18,27 +18,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
-
-# Inputs arriving in fewer splits than this are dealt out before CPU-heavy work; a
-# table already in this many splits keeps them, so large tables are never shuffled
-# just to gain parallelism.
-FEW_SPLITS = 64
-# Partitions a spread input gets at most, so a tiny table on a large cluster is not
-# cut into thousands of empty partitions.
-MAX_SPREAD = 512
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the available cores when the input arrives in very
-    few splits (small tables, or a few large files that cannot split).
-
-    Inputs in many splits pass through unchanged.  Column pruning and filters still
-    reach the scan.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect) keep the input
-        return df
-    target = min(cores, MAX_SPREAD)
-    return df.repartition(target) if splits < min(target, FEW_SPLITS) else df

@@ -67,7 +67,7 @@ def kafka_source_options(servers: str, topic: str, starting: str = "earliest",
     still spreads over the cluster.
     """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting, "failOnDataLoss": "false"}
+            "startingOffsets": starting}
     if starting_timestamp_ms is not None:
         opts["startingTimestamp"] = str(starting_timestamp_ms)
         opts.pop("startingOffsets")

@@ -7,7 +7,10 @@ processing time, which Spark fixes once per micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
 from incidentflow.functions.codec import decode_events
@@ -23,17 +26,18 @@ def enriched_events(messages: DataFrame) -> DataFrame:
     return enrich(decoded).select(*ENRICHED_COLUMNS)
 
 
-def start_console(messages: DataFrame, checkpoint: str, trigger: dict | None = None,
-                  rows_per_batch: int = 20) -> StreamingQuery:
-    """Print each micro-batch with cells untruncated, every 10 s by default.
+def print_rows(rows: Iterable[Row]) -> None:
+    """Print each row as one line of JSON."""
+    for row in rows:
+        print(json.dumps(row.asDict(), default=str, ensure_ascii=False))
+
+
+def start_console(messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of each micro-batch as a line of JSON, every 10 s by default.
 
-    As with Spark's console sink, ``rows_per_batch`` rows of each batch are shown;
-    raising it brings that many rows to the driver.
+    The executors print their own rows, so no batch is gathered in one place.
     """
-    writer = (enriched_events(messages).writeStream.format("console")
-              .outputMode("append")
-              .option("truncate", "false")
-              .option("numRows", str(rows_per_batch)))
+    writer = enriched_events(messages).writeStream.foreachBatch(lambda batch, _: batch.foreachPartition(print_rows))
     return start(writer, checkpoint, trigger or every(CONSOLE_INTERVAL))
 
 
@@ -46,19 +50,16 @@ def start_file_sink(messages: DataFrame, path: str, checkpoint: str,
 
 
 def start_console_capture(messages: DataFrame, path: str, checkpoint: str,
-                          trigger: dict | None = None, rows_per_batch: int = 20) -> StreamingQuery:
-    """Print each micro-batch like the console sink and also keep all its rows.
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch as ``start_console`` does and also keep all its rows.
 
     Every batch writes ``path/batch_id=<n>``, replacing an earlier attempt, so a
-    replayed batch leaves the kept rows unchanged.
+    replayed batch leaves the kept rows unchanged.  What is printed is read from there.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.show(rows_per_batch, truncate=False)
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        kept = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(kept)
+        batch.sparkSession.read.schema(batch.schema).parquet(kept).foreachPartition(print_rows)
     writer = enriched_events(messages).writeStream.foreachBatch(handle)
     return start(writer, checkpoint, trigger or every(CONSOLE_INTERVAL))
 

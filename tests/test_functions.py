@@ -148,3 +148,19 @@ def test_absent_columns_default_to_blank_and_zero(spark):
     assert (row["country_txt"], row["region_txt"], row["attacktype1_txt"]) == ("", "", "")
     assert (row["imonth"], row["iday"], row["nkill"], row["nwound"]) == (0, 0, 0, 0)
     assert row["reject_field"] is None
+
+
+def test_decode_accepts_one_whole_object_and_typed_text_only(spark):
+    # Broken messages made up for the test.
+    cases = [('{"eventid":"a"}{"eventid":"b"}', None, True), ('{"eventid":"a"} junk}', None, True),
+             ('{"eventid":"a"},{"eventid":"b"}', None, True), ('{"x":{"eventid":"q"},"eventid":5}', None, False),
+             ('{"eventid":{"a":"b"}}', None, False), (' {"event\\u0069d":"a"} ', "a", False)]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, value string")
+    got = decode_events(df, ["i"], fields=["eventid"]).orderBy("i").collect()
+    assert [(r.eventid, r.corrupt) for r in got] == [c[1:] for c in cases]
+
+
+def test_second_60_is_no_time_and_zeros_may_lead(spark):
+    df = spark.createDataFrame([("2024-01-02 03:04:60",), ("2024-01-02T03:04:60",), ("0" * 20 + "1000",)], "t string")
+    got = [r[0] for r in df.select(timestamps.parse_timestamp("t").cast("double")).collect()]
+    assert got == [None, None, 1.0]

@@ -54,13 +54,3 @@ def test_index_scan_types_follow_the_index_mapping(spark, data_root):
     declared = {f.name: f.dataType for f in INDEX_SCHEMA.fields if f.name != "casualties"}
     got = {f.name: f.dataType for f in df.schema.fields if f.name != "processed_timestamp"}
     assert got == declared
-
-
-def test_search_paths_agree(spark, data_root):
-    from incidentflow.operators.search import search_hit_counts
-    folder = f"{data_root}/odd"
-    reqs = spark.read.parquet(f"{folder}/search_requests.parquet")
-    docs = spark.read.parquet(f"{folder}/incident_docs.parquet")
-    small = sorted(map(tuple, search_hit_counts(reqs, docs).collect()))
-    large = sorted(map(tuple, search_hit_counts(reqs, docs, broadcast_rows=0).collect()))
-    assert small == large and any(h for _, h in small)

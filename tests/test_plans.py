@@ -38,10 +38,3 @@ def test_no_cross_or_nested_loop_joins(spark, data_root):
         plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
 
-
-def test_spread_only_touches_inputs_in_few_splits(spark, data_root):
-    from incidentflow.sources.tables import spread
-    one = spark.read.parquet(f"{data_root}/sf0.001/incident_docs.parquet")
-    assert spread(one).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 512)
-    many = one.repartition(80)
-    assert spread(many) is many

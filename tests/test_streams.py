@@ -135,8 +135,6 @@ def test_console_sink_prints_every_batch(spark, data_root, scratch):
     q = enrich_stream.start_console(stream(spark, scratch, 1), f"{scratch}/ck", AVAILABLE_NOW)
     run_available(q)
     assert sum(p.numInputRows for p in q.recentProgress) == msgs.count()
-    assert q.lastProgress.sink.description.startswith("org.apache.spark.sql.execution.streaming.ConsoleTable") \
-        or "Console" in q.lastProgress.sink.description
 
 
 def test_missing_connector_has_clear_message(spark):
@@ -149,9 +147,16 @@ def test_missing_connector_has_clear_message(spark):
 def test_console_capture_keeps_every_row_once(spark, data_root, scratch):
     msgs = topic(spark, data_root, scratch, max_records=150)
     q = enrich_stream.start_console_capture(stream(spark, scratch, 2), f"{scratch}/out",
-                                            f"{scratch}/ck", AVAILABLE_NOW, rows_per_batch=2)
+                                            f"{scratch}/ck", AVAILABLE_NOW)
     run_available(q)
     out = enrich_stream.read_capture(spark, f"{scratch}/out")
     assert out.count() == msgs.count()
     assert out.select("processed_timestamp").distinct().count() == \
         len([p for p in q.recentProgress if p.numInputRows > 0])
+
+
+def test_console_prints_every_row(capsys):
+    from pyspark.sql import Row
+    enrich_stream.print_rows(Row(eventid=str(i), nkill=i) for i in range(50))
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 50 and lines[7] == '{"eventid": "7", "nkill": 7}'

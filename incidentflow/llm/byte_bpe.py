@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
@@ -60,17 +61,24 @@ class WordCoder:
         self.characters = [characters[b] for b in range(256)]
         self.model = tokenizer.model
         self.words = regex.compile(SPLIT)
-        self.bytes = {i: bytes(table[c] for c in token)
-                      for token, i in tokenizer.get_vocab(with_added_tokens=False).items()
-                      if table.keys() >= set(token)}
+        token = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.bytes = pa.array([bytes(map(table.__getitem__, token[i])) for i in range(len(token))], pa.binary())
         self.known: dict[str, bytes] = {}
 
     def tokens(self, word: str) -> list:
         """The word's tokens; each has a character for every byte it covers."""
         return self.model.tokenize("".join(map(self.characters.__getitem__, word.encode())))
 
-    def ids(self, word: str) -> bytes:
-        """The word's token ids as 32-bit integers."""
+    def ids(self, text: str) -> bytes:
+        """The text's token ids as 32-bit integers."""
+        words = self.words.findall(text)
+        coded = list(map(self.known.get, words))
+        if None in coded:
+            coded = [self.new_ids(w) if c is None else c for w, c in zip(words, coded)]
+        return b"".join(coded)
+
+    def new_ids(self, word: str) -> bytes:
+        """The ids of a word that may not have come up before, remembered if it is short."""
         found = self.known.get(word)
         if found is None:
             found = np.array([t.id for t in self.tokens(word)], np.int32).tobytes()
@@ -100,7 +108,7 @@ def pieces(text: str) -> Iterator[tuple[int, str]]:
 
 def text_ids(coder: WordCoder, text: str) -> bytes:
     """The token ids of a text as 32-bit integers."""
-    return b"".join(b"".join(map(coder.ids, coder.words.findall(piece))) for _, piece in pieces(text))
+    return b"".join(coder.ids(piece) for _, piece in pieces(text))
 
 
 def text_tokens(coder: WordCoder, text: str) -> Iterator[dict]:
@@ -149,8 +157,9 @@ def decode(ids: Column, spec: str) -> Column:
     """The bytes that each array of token ids stands for; null ids give null."""
     @arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
-        table = _coder(spec).bytes
-        return pa.array([None if ids is None else b"".join(map(table.__getitem__, ids))
-                         for ids in (one.as_py() for one in lists)], pa.binary())
+        joined = _coder(spec).bytes.take(lists.values)
+        ends = np.frombuffer(joined.buffers()[1], np.int32)[:len(joined) + 1][lists.offsets.to_numpy()]
+        whole = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), joined.buffers()[2]])
+        return pc.if_else(lists.is_valid(), whole, None)
 
     return data(ids)

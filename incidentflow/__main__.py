@@ -2,11 +2,15 @@
 
     python -m incidentflow --list
     python -m incidentflow JOB DATA_DIR [--rows N] [--master local[8]]
+    python -m incidentflow publish CSV_DIR TOPIC_DIR
+    python -m incidentflow backfill CSV_DIR TABLE_DIR
     python -m incidentflow console TOPIC_DIR CHECKPOINT_DIR [--every "10 seconds"]
     python -m incidentflow upsert TOPIC_DIR TABLE_DIR [--every "30 seconds"]
 
 A job runs over a data folder and prints its result; streaming jobs run over the
-available records and stop.  ``console`` and ``upsert`` are live streams over a
+available records and stop.  ``publish`` and ``backfill`` load every ``gtd.csv`` below a
+folder into a new topic folder or the keyed table; refused lines go to ``TOPIC_DIR_rejected``
+or the table's ``_quarantine`` folder.  ``console`` and ``upsert`` are live streams over a
 file-backed topic folder: they print enriched records, or keep the keyed table
 current, on every trigger until stopped, resuming from their checkpoint.
 """
@@ -16,11 +20,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import uuid
 
 from incidentflow import jobs
 from incidentflow.session import build_session
 
 LIVE = ("console", "upsert")
+LOADS = ("publish", "backfill")
 
 
 def job_names() -> list[str]:
@@ -43,6 +49,20 @@ def run_live(kind: str, topic_dir: str, target: str, every: str | None, master:
     query.awaitTermination()
 
 
+def run_load(kind: str, csv_dir: str, target: str, master: str | None) -> None:
+    from incidentflow.plans import ingest, keyed_jobs
+    from incidentflow.sources.csv_files import scan_files
+
+    spark = build_session(master=master)
+    lines, target = scan_files(spark, csv_dir), target.rstrip("/")
+    if kind == "publish":
+        result = ingest.publish(spark, lines, target, f"{target}_rejected")
+        print(f"{result.sent} lines published, {result.errors} rejected")
+    else:
+        table = keyed_jobs.backfill_from_csv(spark, lines, target, f"{target}/_quarantine/backfill/run={uuid.uuid4().hex}")
+        print(f"{table.read().count()} incidents in the table")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="incidentflow")
     parser.add_argument("job", nargs="?")
@@ -54,11 +74,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names() + list(LIVE)))
+        print("\n".join(job_names() + list(LOADS + LIVE)))
+        return 0
+    if args.job in LOADS + LIVE and not (args.data_dir and args.target):
+        parser.error(f"{args.job} needs a folder to read and one to write")
+    if args.job in LOADS:
+        run_load(args.job, args.data_dir, args.target, args.master)
         return 0
     if args.job in LIVE:
-        if not (args.data_dir and args.target):
-            parser.error(f"{args.job} needs a topic folder and a checkpoint or table folder")
         run_live(args.job, args.data_dir, args.target, args.every, args.master)
         return 0
     if args.job not in job_names() or not args.data_dir:

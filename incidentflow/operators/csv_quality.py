@@ -16,14 +16,11 @@ def duplicate_eventids(lines: DataFrame) -> DataFrame:
     # A SHA-256 digest of the cells stands in for them, so the shuffle carries 32
     # bytes per line instead of every cell; NULL and "" encode differently.
     cells = F.to_json(F.struct(*[F.col(c) for c in CSV_DATA_COLUMNS]), {"ignoreNullFields": "false"})
-    per_content = (lines.where(F.col("eventid").isNotNull() & (F.col("eventid") != ""))
-                   .groupBy("eventid", F.sha2(cells, 256).alias("content"))
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.collect_set("src_file").alias("files")))
-    return (per_content.groupBy("eventid")
-            .agg(F.sum("n").alias("lines"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("files")))).cast("long").alias("files"),
-                 F.count(F.lit(1)).alias("variants"))
+    return (lines.where(F.col("eventid").isNotNull() & (F.col("eventid") != ""))
+            .select("eventid", "src_file", F.sha2(cells, 256).alias("content"))
+            .groupBy("eventid")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("src_file").alias("files"),
+                 F.count_distinct("content").alias("variants"))
             .where(F.col("lines") >= 2))
 
 

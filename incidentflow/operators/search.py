@@ -97,25 +97,31 @@ def _postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Documents matched by every search request, 0 included.
 
-    Requests are reduced to distinct searches first, so a popular search is run
-    once.  Word searches join their tokens to the documents' distinct tokens per
-    field and count distinct documents; exact searches join to per-value counts.
+    Searches for one word take its document count, and exact searches that of their value.
+    Searches for several words count the distinct documents with any of them; a popular one
+    is run once.
     """
     reqs = _normalized_requests(requests)
     valid_field = F.col("field").isin(SEARCHABLE_FIELDS)
 
-    # Word searches: one signature per (field, sorted distinct tokens).
+    # Word searches by their distinct tokens.  A short digest stands for the tokens in shuffles.
     match_reqs = (reqs.where(valid_field & (F.col("mode") == "match"))
-                  .withColumn("tokens", _query_tokens(F.col("field"), F.col("query")))
-                  .where(F.size("tokens") > 0))
-    signatures = match_reqs.select("field", "tokens").distinct()
-    sig_tokens = signatures.select("field", "tokens", F.explode("tokens").alias("token"))
-    postings = _postings(docs, signatures)
-    matched = (postings.join(sig_tokens, ["field", "token"])
-               .select("field", "tokens", "eventid").distinct())
-    sig_hits = matched.groupBy("field", "tokens").agg(rows_count().alias("hits"))
-    match_hits = (match_reqs.join(sig_hits, ["field", "tokens"], "left")
-                  .select("request_id", "hits"))
+                  .select("request_id", "field", _query_tokens(F.col("field"), F.col("query")).alias("tokens"))
+                  .where(F.size("tokens") > 0)
+                  .withColumn("search", F.unhex(F.sha2(F.to_json(F.struct("field", "tokens")), 256))))
+    postings = _postings(docs, match_reqs)
+
+    # With one token, the documents that have it are the hits.
+    single = match_reqs.where(F.size("tokens") == 1).select("request_id", "field", F.col("tokens")[0].alias("token"))
+    per_token = postings.groupBy("field", "token").agg(rows_count().alias("hits"))
+    single_hits = single.join(per_token, ["field", "token"], "left").select("request_id", "hits")
+
+    # With several, a document may have more than one of them and counts once.
+    several = match_reqs.where(F.size("tokens") > 1)
+    search_tokens = several.select("search", "field", F.explode("tokens").alias("token")).distinct()
+    per_search = (postings.join(search_tokens, ["field", "token"]).select("search", "eventid").distinct()
+                  .groupBy("search").agg(rows_count().alias("hits")))
+    several_hits = several.select("request_id", "search").join(per_search, "search", "left").select("request_id", "hits")
 
     # Exact searches: per (field, value) document counts.
     values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"))
@@ -129,7 +135,7 @@ def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     term_hits = (term_reqs.join(value_counts, ["field", "query"], "left")
                  .select("request_id", "hits"))
 
-    found = match_hits.unionByName(term_hits)
+    found = single_hits.unionByName(several_hits).unionByName(term_hits)
     return (requests.select("request_id").join(found, "request_id", "left")
             .select("request_id", F.coalesce("hits", F.lit(0).cast("long")).alias("hits")))
 

@@ -10,6 +10,7 @@ previous snapshot until the new one is whole, and a rerun yields the same rows.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +56,13 @@ def backfill_rows(lines: DataFrame, processed_at=None) -> tuple[DataFrame, DataF
 
 def backfill_from_csv(spark: SparkSession, lines: DataFrame, table_path: str,
                       quarantine_path: str, now: datetime | None = None) -> KeyedTable:
-    """Write the quarantine and a new committed snapshot of the keyed table.
+    """Write the quarantine, a new folder, and a new committed snapshot of the keyed table.
 
     Each output reads only the columns it needs from the input, which costs less than
     keeping a copy of whole lines (summaries included) between the two writes.
     """
     rows, quarantine = backfill_rows(lines, _run_instant(now))
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.parquet(quarantine_path)
     table = KeyedTable(spark, table_path, "eventid", CSV_VERSION)
     table.write_snapshot(rows)
     return table
@@ -84,9 +85,9 @@ def topic_snapshot_rows(messages: DataFrame, processed_at=None) -> tuple[DataFra
 def compact_from_topic(spark: SparkSession, messages: DataFrame, table_path: str,
                        now: datetime | None = None) -> KeyedTable:
     """Write a fresh snapshot of the whole topic's newest rows and commit it; the
-    records without an eventid go to ``_quarantine/compaction`` in the table folder."""
+    records without an eventid go to a new folder in ``_quarantine/compaction`` of the table folder."""
     rows, refused = topic_snapshot_rows(messages, _run_instant(now))
-    refused.write.mode("overwrite").parquet(f"{table_path}/_quarantine/compaction")
+    refused.write.parquet(f"{table_path}/_quarantine/compaction/run={uuid.uuid4().hex}")
     table = KeyedTable(spark, table_path, "eventid", VERSION_COLUMNS)
     table.write_snapshot(rows)
     return table
@@ -133,9 +134,8 @@ def merge_rows(docs: DataFrame, messages: DataFrame) -> DataFrame:
 def merge_into_index(spark: SparkSession, docs: DataFrame, messages: DataFrame,
                      table_path: str) -> KeyedTable:
     """Write the merged index as one new snapshot, committed in one step; the records
-    without an eventid go to ``_quarantine/merge`` in the table folder."""
-    _newest_topic_versions(messages)[1].write.mode("overwrite").parquet(
-        f"{table_path}/_quarantine/merge")
+    without an eventid go to a new folder in ``_quarantine/merge`` of the table folder."""
+    _newest_topic_versions(messages)[1].write.parquet(f"{table_path}/_quarantine/merge/run={uuid.uuid4().hex}")
     table = KeyedTable(spark, table_path, "eventid", ["processed_timestamp"])
     table.write_snapshot(merge_rows(docs, messages))
     return table

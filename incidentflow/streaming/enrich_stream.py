@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from incidentflow.functions.codec import decode_events
 from incidentflow.functions.enrich import enrich
 from incidentflow.schema import ENRICHED_COLUMNS
-from incidentflow.streaming.runner import every, start
+from incidentflow.streaming.runner import every, read_batches, start, write_attempt
 
 CONSOLE_INTERVAL = "10 seconds"
 
@@ -53,16 +53,15 @@ def start_console_capture(messages: DataFrame, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Print each micro-batch as ``start_console`` does and also keep all its rows.
 
-    Every batch writes ``path/batch_id=<n>``, replacing an earlier attempt, so a
-    replayed batch leaves the kept rows unchanged.  What is printed is read from there.
+    A replayed batch leaves the rows that ``read_capture`` returns unchanged.  What is printed
+    is read from the kept rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = f"{path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(kept)
+        kept = write_attempt(batch, path, batch_id)
         batch.sparkSession.read.schema(batch.schema).parquet(kept).foreachPartition(print_rows)
     writer = enriched_events(messages).writeStream.foreachBatch(handle)
     return start(writer, checkpoint, trigger or every(CONSOLE_INTERVAL))
 
 
 def read_capture(spark, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*").select(*ENRICHED_COLUMNS)
+    return read_batches(spark, path).select(*ENRICHED_COLUMNS)

@@ -1,6 +1,10 @@
 """The command line lists jobs and runs one over a data folder."""
 
+import os
+
 from incidentflow.__main__ import job_names, main
+from incidentflow.plans.ingest import read_published
+from incidentflow.streaming.upsert import keyed_table
 
 
 def test_list_names_every_job_and_live_stream(capsys):
@@ -14,3 +18,19 @@ def test_run_one_job(spark, data_root, capsys):
     assert main(["top_countries", f"{data_root}/sf0.001", "--rows", "3"]) == 0
     out = capsys.readouterr().out
     assert "country_txt" in out and "rank" in out
+
+
+def test_load_csv_files_with_different_column_orders(spark, scratch, capsys):
+    # Incidents made up for the test; the second file is read by its own header.
+    files = {"a": "eventid,iyear,imonth,iday,nkill,nwound\n202001010001,2020,1,1,3,4\nnot-a-year,x,1,1,0,0\n",
+             "b": "nwound,nkill,eventid,iday,imonth,iyear\n8,7,202001020001,2,1,2020\n"}
+    for folder, text in files.items():
+        os.makedirs(f"{scratch}/csv/{folder}")
+        with open(f"{scratch}/csv/{folder}/gtd.csv", "w") as f:
+            f.write(text)
+    assert main(["publish", f"{scratch}/csv", f"{scratch}/topic"]) == 0
+    assert main(["backfill", f"{scratch}/csv", f"{scratch}/table"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["2 lines published, 1 rejected", "2 incidents in the table"]
+    wanted = {("202001010001", 3, 4), ("202001020001", 7, 8)}
+    for rows in (read_published(spark, f"{scratch}/topic"), keyed_table(spark, f"{scratch}/table").read()):
+        assert {tuple(r) for r in rows.select("eventid", "nkill", "nwound").collect()} == wanted

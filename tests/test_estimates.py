@@ -110,5 +110,5 @@ def test_compaction_and_merge_quarantine_missing_ids(spark, data_root, scratch):
     compact_from_topic(spark, msgs, f"{scratch}/c")
     merge_into_index(spark, docs, msgs, f"{scratch}/m")
     for path in (f"{scratch}/c/_quarantine/compaction", f"{scratch}/m/_quarantine/merge"):
-        got = sorted(map(tuple, spark.read.parquet(path).distinct().collect()))
+        got = sorted(map(tuple, spark.read.parquet(path).drop("run").distinct().collect()))
         assert got == expected and got

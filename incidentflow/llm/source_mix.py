@@ -91,7 +91,9 @@ def _takes(targets: dict[str | None, float], sizes: dict[str | None, int]):
         some = length > 0
         take[some] = fit_budget(length[some], lengths["documents"].to_numpy()[some], rest)
         return pa.table({"source": lengths["source"], "size": lengths["size"], "take": pa.array(take),
-                         "repeats": pa.array(np.full(len(length), repeats, np.int64))})
+                         "repeats": pa.array(np.full(len(length), repeats, np.int64)),
+                         "source_size": pa.array(np.full(len(length), size, np.int64)),
+                         "target": pa.array(np.full(len(length), target, float))})
 
     return plan
 
@@ -107,7 +109,7 @@ def _with_takes(docs: DataFrame, columns: list, weights: tuple[float, ...], seed
               lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("words")).collect()}
     targets = source_targets(totals, weights)
     plan = written(lengths.groupBy("source").applyInArrow(
-        _takes(targets, totals), "source string, size long, take long, repeats long"), "mix_plan")
+        _takes(targets, totals), "source string, size long, take long, repeats long, source_size long, target double"), "mix_plan")
 
     # The chance up to which documents of a length are taken.  It is found from counts of 4096
     # ranges of chances and a ranking of the one range where it lies.
@@ -121,11 +123,9 @@ def _with_takes(docs: DataFrame, columns: list, weights: tuple[float, ...], seed
     rank = F.row_number().over(Window.partitionBy(*same, "range").orderBy("chance"))
     limit = (_join(light, edge, [*same, "range"]).withColumn("rank", rank)
              .where("rank = needed").select(*same, F.col("chance").alias("limit")))
-    plan = _join(plan, limit, same, "left").select(*same, "repeats", "limit")
-    known = docs.sparkSession.createDataFrame(
-        [(s, totals[s], targets[s]) for s in totals], "source string, source_size long, target double")
-    rows = docs.select(*columns, "source", words.alias("size"), chance.alias("chance"))
-    rows = _join(_join(rows, plan, same, "left"), known, ["source"], "left")
+    # Written, so that Spark knows its size: if small, the texts need no shuffle to meet it.
+    plan = written(_join(plan, limit, same, "left").drop("take"), "mix_limits")
+    rows = _join(docs.select(*columns, "source", words.alias("size"), chance.alias("chance")), plan, same, "left")
     return rows.withColumn("times", F.col("repeats") + F.coalesce((F.col("chance") <= F.col("limit")).cast("int"), F.lit(0)))
 
 

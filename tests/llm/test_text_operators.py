@@ -187,3 +187,17 @@ def test_licences_from_notices_and_directories(spark):
     assert {r.doc_id: (r.license, r.found) for r in got.collect()} == {
         1: ("MIT", "notice"), 2: ("MIT", "directory"), 3: ("proprietary", "notice"), 4: ("proprietary", "directory"),
         5: ("CC-BY-NC-4.0", "notice"), 6: (None, None), 7: (None, None)}
+
+
+def test_licences_from_notices_within_longer_texts(spark):
+    gnu = ("/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public\n"
+           " * License as published by the Free Software Foundation; either version 2\n * of the License, or (at your option) any later version. */")
+    notices = {"Released under the\nMIT License.": "MIT", "SPDX-License-Identifier: MIT OR ISC": "MIT OR ISC", gnu: "GPL-2.0-or-later",
+               "CC BY-NC 4.0": "CC-BY-NC-4.0", "All rights reserved. Licensed under the Apache License, Version 2.0": "Apache-2.0",
+               "Released under the Eclipse Public License": None, "The MIT laboratory released a version": None}
+    around = "Many other words stand around this sentence and go on. " * 9  # made-up prose
+    rows = [(i, f"{i}/LICENSE", f"{around}{text} {around}") for i, text in enumerate(notices)]
+    rows += [(i + 100, f"{i}/x.py", "x = 1") for i in range(len(notices))]
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [got[i] for i in range(len(notices))] == [got[i + 100] for i in range(len(notices))] == list(notices.values())

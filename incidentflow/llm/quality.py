@@ -25,6 +25,8 @@ SIGN_GROUPS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123
 #: A share counts in full from these values on; below, in proportion.
 FULL_AT = (0.01, 0.05, 0.25, 1.0)
 FEATURES = 1 + len(FULL_AT) * (len(SIGN_GROUPS) + 3)
+#: Words among which repeated ones are counted, so that long texts compare with short ones.
+WINDOW = 200
 ACCEPT_FROM = 0.3
 #: The weakest penalty on squared weights, and how far the risk may fall below zero.
 FIRST_PENALTY, TOLERANCE = 1e-3, 0.01
@@ -34,6 +36,18 @@ for _i, _signs in enumerate(SIGN_GROUPS):
     _GROUPS[list(_signs.encode()), _i] = 1
 
 
+def repeated_share(words: np.ndarray) -> float:
+    """The share of words that stand earlier in the same ``WINDOW`` words, as the mean over all such windows."""
+    width = min(WINDOW, len(words))
+    last = len(words) - width  # where the last window starts
+    order = np.argsort(words, kind="stable")
+    same = words[order[1:]] == words[order[:-1]]
+    before, at = order[:-1][same], order[1:][same]
+    # A word repeats the one before it in each window that holds both.
+    windows = np.minimum(before, last) - np.maximum(at - width + 1, 0) + 1
+    return float(np.maximum(windows, 0).sum() / (width * (last + 1)))
+
+
 def text_features(text: bytes) -> np.ndarray:
     """Shares of signs, repeated words and word lengths; an empty text has only the constant."""
     out = np.zeros(FEATURES, np.float32)
@@ -42,8 +56,7 @@ def text_features(text: bytes) -> np.ndarray:
     if len(words):
         signs = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _GROUPS / len(text)
         again = np.count_nonzero(words[1:] == words[:-1]) / len(words)
-        few = 1 - len(np.unique(words[:200])) / len(words[:200])
-        shares = np.array([*signs, again, few, len(words) / len(text)])
+        shares = np.array([*signs, again, repeated_share(words), len(words) / len(text)])
         out[1:] = np.minimum(shares[:, None] / np.array(FULL_AT), 1).ravel()
     return out
 

@@ -13,7 +13,8 @@ from incidentflow.llm import byte_bpe, license_scan, repeated_passages, source_m
 from incidentflow.llm.exact_dedup import drop_copies, mark_copies
 from incidentflow.llm.language_id import identify_languages
 from incidentflow.llm.near_dedup import drop_near_duplicates, near_duplicates
-from incidentflow.llm.quality import keep_good, score_quality
+from incidentflow.llm.quality import keep_good, repeated_share, score_quality
+from incidentflow.llm.shingles import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, keep_id long"
 
@@ -201,3 +202,14 @@ def test_licences_from_notices_within_longer_texts(spark):
     got = {r.doc_id: r.license for r in license_scan.scan_licenses(
         spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert [got[i] for i in range(len(notices))] == [got[i + 100] for i in range(len(notices))] == list(notices.values())
+
+
+def test_repeated_words_count_in_the_whole_text():
+    rng = random.Random(5)
+    varied = [str(i) for i in range(200)]
+    for words in (varied + "one sentence said again".split() * 100, "menu item".split() * 100 + [str(i) for i in range(2000)],
+                  varied[:150], ["a"], rng.choices(varied, k=900)):
+        width = min(200, len(words))
+        windows = [words[i:i + width] for i in range(len(words) - width + 1)]
+        share = sum(1 - len(set(w)) / width for w in windows) / len(windows)
+        assert repeated_share(word_hashes(" ".join(words).encode())) == pytest.approx(share)

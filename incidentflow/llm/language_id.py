@@ -2,8 +2,8 @@
 
 Each language has a tree of byte contexts of up to three bytes.  A byte costs as many bits as
 the longest known context gives it; where the context has not seen it, an escape is paid and
-the next shorter context asked.  The statistics are frozen after learning, so the cost of every
-byte after every context is worked out once, and a text's code length is a sum of look-ups.
+the next shorter context asked.  The statistics are frozen after learning, so the costs of all
+counted strings are worked out once, and a text's code length is a sum of look-ups.
 The language with the shortest code wins.
 """
 
@@ -22,11 +22,6 @@ from incidentflow.llm.frames import held_out, written
 
 #: Bytes of text counted or scored at once.
 PIECE = 1 << 20
-#: Four-byte strings of a language rarer than this share do not enter the model, which so has
-#: two million of them for a language at most.
-RAREST = 5e-7
-#: Contexts of three bytes in the model: the most frequent ones.  Others use two.
-CONTEXTS = 1 << 14
 UNKNOWN = "und"
 #: Numbers say nothing about the language, so all digits count as one.
 _DIGITS = bytes.maketrans(b"123456789", b"0" * 9)
@@ -72,87 +67,102 @@ def count_strings(rows: DataFrame) -> DataFrame:
 
 
 @dataclass
-class LanguageModel:
-    """The cost in bits of each byte after each context, for every language."""
+class ByteCosts:
+    """What each byte costs in one language after the bytes before it.
+
+    ``seen`` has, for contexts of three bytes down to none, the sorted strings of context and byte
+    with their bits, and the sorted contexts with the bits of an escape from them.
+    """
 
-    languages: list[str]
-    symbol: np.ndarray  # of each byte; 0 for those never seen
-    context: np.ndarray  # the row of ``bits`` for three symbols
-    bits: np.ndarray  # (contexts, symbols, languages)
+    seen: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def learn(cls, counts: pa.Table) -> "LanguageModel":
-        langs = np.asarray(counts["lang"].to_pylist(), object)
-        languages = sorted(set(langs))
-        strings, n = counts["string"].to_numpy(), counts["n"].to_numpy()
-        parts = np.stack([strings >> 24, strings >> 16 & 255, strings >> 8 & 255, strings & 255])
-        seen = np.unique(parts)
-        symbol = np.zeros(256, np.int64)
-        symbol[seen] = np.arange(1, len(seen) + 1)
-        a, b, c, s = symbol[parts]
-        size = len(seen) + 1
-
-        # Rows: every context of one symbol, the known ones of two, the frequent ones of three.
-        two, three = b * size + c, (a * size + b) * size + c
-        known_two = np.unique(two)
-        often = np.bincount(three, n, size ** 3)
-        known_three = np.argsort(-often, kind="stable")[:min(CONTEXTS, np.count_nonzero(often))]
-        row_two = np.tile(np.arange(size), size)
-        row_two[known_two] = size + np.arange(len(known_two))
-        context = np.tile(row_two, size)
-        parent_three = context[known_three]
-        context[known_three] = size + len(known_two) + np.arange(len(known_three))
-
-        bits = np.empty((size + len(known_two) + len(known_three), size, len(languages)), np.float32)
-        place = np.full(size ** 3, -1)
-        place[known_three] = np.arange(len(known_three))
-        for i, lang in enumerate(languages):
-            own = langs == lang
-            least = np.full((1, size), 1 / 256)
-            order0 = _predict(np.zeros(own.sum(), int), s[own], n[own], least)
-            order1 = _predict(c[own], s[own], n[own], np.repeat(order0, size, 0))
-            order2 = _predict(row_two[two[own]] - size, s[own], n[own], order1[known_two % size])
-            shorter = np.concatenate([order1, order2])
-            kept = own & (place[three] >= 0)
-            order3 = _predict(place[three[kept]], s[kept], n[kept], shorter[parent_three])
-            bits[..., i] = -np.log2(np.concatenate([shorter, order3]))
-        return cls(languages, symbol, context.astype(np.int32), bits)
-
-    def code_lengths(self, text: bytes) -> np.ndarray:
-        """The bits that each language takes to code the whole text."""
-        size = self.bits.shape[1]
-        flat = self.bits.reshape(-1, len(self.languages))
-        total = np.zeros(len(self.languages))
-        padded = b"\n\n\n" + text.translate(_DIGITS)
-        for start in range(0, len(text), PIECE):
-            x = self.symbol[np.frombuffer(padded, np.uint8, min(PIECE, len(text) - start) + 3, start)]
-            row = self.context[(x[:-3] * size + x[1:-2]) * size + x[2:-1]]
-            total += flat[row * size + x[3:]].sum(0, dtype=float)
-        return total
+    def learn(cls, strings: np.ndarray, n: np.ndarray) -> "ByteCosts":
+        """From the distinct four-byte strings of a language and how often each occurs."""
+        order = np.argsort(strings)
+        strings, n = strings[order], n[order]
+        seen = []
+        for length in (3, 2, 1, 0):
+            contexts, place = np.unique(strings >> 8, return_inverse=True)
+            kinds = np.bincount(place)
+            total = np.bincount(place, n) + kinds
+            seen.append((strings.astype(np.uint32), np.log2(total[place] / n).astype(np.float32),
+                         contexts.astype(np.uint32), np.log2(total / kinds).astype(np.float32)))
+            # Without the first byte of their context, strings fall together.
+            strings, place = np.unique(strings & (1 << 8 * length) - 1, return_inverse=True)
+            n = np.bincount(place, n)
+        return cls(seen)
+
+    def bits(self, strings: np.ndarray) -> np.ndarray:
+        """The bits of the last byte of each four-byte string."""
+        out = np.zeros(len(strings))
+        left = np.arange(len(strings))
+        for length, (known, bits, contexts, escapes) in zip((3, 2, 1, 0), self.seen):
+            place, found = _find(known, strings)
+            out[left[found]] += bits[place[found]]
+            left, strings = left[~found], strings[~found]
+            place, found = _find(contexts, strings >> np.uint32(8))
+            out[left[found]] += escapes[place[found]]
+            strings = strings & np.uint32((1 << 8 * length) - 1)
+        out[left] += 8  # never seen: any of 256 bytes
+        return out
+
+
+def _find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in a sorted array, and whether it is there."""
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return place, known[place] == values
 
-    def classify(self, text: bytes) -> tuple[str, float]:
-        """The likeliest language and its probability if all were equally frequent."""
-        length = self.code_lengths(text)
-        best = int(length.argmin())
-        return self.languages[best], 1 / np.exp2(np.maximum(length[best] - length, -1000)).sum()
 
+@dataclass
+class LanguageModel:
+    """The costs of bytes in every language, with all contexts that were counted."""
+
+    costs: dict[str, ByteCosts]
+
+    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
+        """The bits that each language (column) takes to code each whole text (row)."""
+        total = np.zeros((len(texts), len(self.costs)))
+        waiting, owners = [], []
+
+        def add() -> None:
+            starts = np.cumsum([0, *map(len, waiting[:-1])])
+            strings, place = np.unique(np.concatenate(waiting), return_inverse=True)
+            for i, costs in enumerate(self.costs.values()):
+                np.add.at(total[:, i], owners, np.add.reduceat(costs.bits(strings)[place], starts))
+            waiting.clear()
+            owners.clear()
+
+        held = 0
+        for i, text in enumerate(texts):
+            for strings in four_bytes(text):
+                waiting.append(strings)
+                owners.append(i)
+                held += len(strings)
+                if held >= PIECE:
+                    add()
+                    held = 0
+        if waiting:
+            add()
+        return total
 
-def _predict(row: np.ndarray, symbol: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """The probability of each symbol after each context, escaping to the shorter context's."""
-    rows, size = shorter.shape
-    count = np.bincount(row * size + symbol, n, rows * size).reshape(rows, size)
-    kinds = np.count_nonzero(count, 1)[:, None]
-    total = np.maximum(count.sum(1)[:, None] + kinds, 1)
-    escape = np.where(kinds > 0, kinds / total, 1)
-    return np.where(count > 0, count / total, escape * shorter)
+    def classify(self, texts: list[bytes]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its probability if all were equally frequent."""
+        languages, lengths = list(self.costs), self.code_lengths(texts)
+        best = lengths.argmin(1)
+        ahead = lengths[np.arange(len(texts)), best][:, None] - lengths
+        scores = 1 / np.exp2(np.maximum(ahead, -1000)).sum(1)
+        return [(languages[i], score) for i, score in zip(best, scores.tolist())]
 
 
 def learn_languages(rows: DataFrame) -> LanguageModel | None:
     """A model of the languages in ``rows`` (lang, text); None if there is no text."""
     counts = written(count_strings(rows.where("lang is not null and length(text) > 0")), "language_counts")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(totals, "lang").where(F.col("n") >= RAREST * F.col("total")).select("lang", "string", "n").toArrow()
-    return LanguageModel.learn(kept) if kept.num_rows else None
+    costs = {}
+    for lang in sorted(r.lang for r in counts.select("lang").distinct().collect()):
+        own = counts.where(F.col("lang") == lang).select("string", "n").toArrow()
+        costs[lang] = ByteCosts.learn(own["string"].to_numpy(), own["n"].to_numpy())
+    return LanguageModel(costs) if costs else None
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -165,8 +175,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         model = shared.value
-        found = [model.classify(t.as_py().encode()) if t.is_valid and model and any(map(str.isalpha, t.as_py()))
-                 else (UNKNOWN, 0.0) for t in texts]
+        found = [(UNKNOWN, 0.0)] * len(texts)
+        if model:
+            lettered = [i for i, t in enumerate(texts) if t.is_valid and any(map(str.isalpha, t.as_py()))]
+            for i, answer in zip(lettered, model.classify([texts[i].as_py().encode() for i in lettered])):
+                found[i] = answer
         return pa.array([{"lang": lang, "score": score} for lang, score in found],
                         pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 

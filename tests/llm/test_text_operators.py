@@ -213,3 +213,15 @@ def test_repeated_words_count_in_the_whole_text():
         windows = [words[i:i + width] for i in range(len(words) - width + 1)]
         share = sum(1 - len(set(w)) / width for w in windows) / len(windows)
         assert repeated_share(word_hashes(" ".join(words).encode())) == pytest.approx(share)
+
+
+def test_small_languages_keep_their_contexts_beside_a_large_one(spark):
+    rng = random.Random(6)
+    # Made-up languages: the small two differ only in what follows three letters.
+    words = {"xa": ["pxyq", "rxys"], "xb": ["pxys", "rxyq"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=4)), lang) for i in range(30) for lang in [["xa", "xb"][i % 2]]]
+    large = [(i, "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=300_000)), "xz") for i in range(30, 45)]
+    docs = spark.createDataFrame(rows + large, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in identify_languages(docs).collect()}
+    assert any(got[i].held_out for i, _, _ in rows)
+    assert [got[i].lang_pred for i, _, _ in rows] == [lang for _, _, lang in rows]

@@ -7,18 +7,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentflow.session import new_run_dir
 
 
+#: Bytes of rows that a Python worker is sent at once; Spark's own limit counts rows only.
+BATCH_BYTES = 1 << 23
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes at a time, however long the rows are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once into the cluster's shared work folder and read it back.
 
     The copy outlives lost executors, and every later use reads it instead of computing
     ``df`` again.
     """
+    bounded_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -29,6 +39,17 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def beside_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` joined with ``groups``, which has one row for each ``key`` and its number of rows.
+
+    Groups that hold a thousandth of all rows or more number at most a thousand.  They are
+    sent to all tasks, so that their rows stay where they are; the others are shuffled.
+    """
+    large = F.col(size) * 1000 >= rows.count()
+    hot = F.broadcast(groups.where(large))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups.where(~large), key))
+
+
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Cut a partition that is sorted by ``keys`` into one table for each key."""
     pending = None

@@ -14,6 +14,8 @@ from incidentflow.llm.quality import score_quality
 from incidentflow.llm.repeated_passages import remove_repeats
 from incidentflow.llm.source_mix import mix_sources
 from incidentflow.llm.url_filter import judge_urls
+from incidentflow.llm.warc import read_captures, with_revisits, write_archive
+from incidentflow.session import new_run_dir
 from incidentflow.sources.tables import read_table
 
 
@@ -68,3 +70,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of each document by code length."""
     return identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All crawled pages written to WARC files and read back from them.
+
+    A null page counts as empty.  Rows that repeat a page_id are returned once.
+    """
+    page = F.concat(F.lit("urn:page:"), F.col("page_id"))
+    captures = with_revisits(read_table(spark, data_dir, "pages").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")), "page_id")
+    archive = new_run_dir(spark, "warc")
+    write_archive(captures.withColumns({"record_id": F.coalesce(page, F.lit("urn:page:")),
+                                        "refers_to": F.concat(F.lit("urn:page:"), F.col("refers_to"))}), archive)
+
+    def page_of(record: str) -> F.Column:
+        return F.substring_index(record, ":", -1).try_cast("long")
+
+    return (read_captures(spark, archive).select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of("refers_to").alias("refers_to"), "intact").dropDuplicates(["page_id"]))

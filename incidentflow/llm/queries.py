@@ -9,6 +9,7 @@ from incidentflow.llm.byte_bpe import decode, encode, vocabulary
 from incidentflow.llm.embedding_dedup import near_duplicate_vectors
 from incidentflow.llm.exact_dedup import mark_copies
 from incidentflow.llm.language_id import identify_languages
+from incidentflow.llm.merkle import folded, manifest, path_digest, row_digest
 from incidentflow.llm.near_dedup import near_duplicates
 from incidentflow.llm.quality import score_quality
 from incidentflow.llm.repeated_passages import remove_repeats
@@ -90,3 +91,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (read_captures(spark, archive).select(
         page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_of("refers_to").alias("refers_to"), "intact").dropDuplicates(["page_id"]))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for each document, and what it says of a copy with changed texts.
+
+    The copy has A-Z in lower case wherever the checksum of the doc_id is a multiple of three,
+    so documents with such letters fail there and all others verify.
+    """
+    docs = read_table(spark, data_dir, "documents")
+
+    def leaf(text: F.Column) -> F.Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("group"), leaf(F.col("text")).alias("digest"),
+                       F.when(changed, leaf(F.translate("text", capitals, capitals.lower()))).alias("claimed"))
+    proven = manifest(rows).withColumn("folded_root", folded(F.coalesce("claimed", "leaf"), F.col("path")))
+    return proven.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

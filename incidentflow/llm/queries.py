@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentflow.llm.byte_bpe import decode, encode, vocabulary
+from incidentflow.llm.collocations import collocations
 from incidentflow.llm.embedding_dedup import near_duplicate_vectors
 from incidentflow.llm.exact_dedup import mark_copies
 from incidentflow.llm.language_id import identify_languages
@@ -111,3 +112,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     proven = manifest(rows).withColumn("folded_root", folded(F.coalesce("claimed", "leaf"), F.col("path")))
     return proven.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"), limit=2000)

@@ -28,7 +28,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     The copy outlives lost executors, and every later use reads it instead of computing
     ``df`` again.
     """
-    bounded_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -125,6 +124,16 @@ class BitTable:
         return has(values)
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not among ``ids``, with all their columns.
+
+    ``ids`` is written.  Only rows that a filter takes for one of them are shuffled for the exact join.
+    """
+    may_go = BitTable.of(ids, "doc_id").column(F.col("doc_id"))
+    checked = docs.where(may_go).join(ids, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return docs.where(~may_go).unionByName(checked)
+
+
 def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray,
                        label: np.ndarray | None = None) -> np.ndarray:
     """For each of ``n`` nodes, the smallest node reachable over the links ``a``-``b``.

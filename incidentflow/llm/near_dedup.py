@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentflow.llm.frames import (BitTable, components, fixed_width, grouped,
-                                     smallest_reachable, written)
+                                     smallest_reachable, without_ids, written)
 from incidentflow.llm.shingles import mix, shingle_set
 
 TREES, DEPTH, SHALLOW = 16, 8, 3
@@ -259,6 +259,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps."""
     dropped = written(near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct(), "near_dropped")
-    may_go = BitTable.of(dropped, "doc_id").column(F.col("doc_id"))
-    # Only documents that may have to go are shuffled for the exact join.
-    return docs.where(~may_go).unionByName(docs.where(may_go).join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns)))
+    return without_ids(docs, dropped)

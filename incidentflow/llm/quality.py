@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentflow.llm.frames import fixed_width, held_out, written
+from incidentflow.llm.frames import fixed_width, held_out, without_ids, written
 from incidentflow.llm.shingles import word_hashes
 
 #: Signs whose share of a text says something about it; each group counts as one.
@@ -120,14 +120,6 @@ def learn_quality(measured: DataFrame, labels: DataFrame, folds: int, fold: int)
     return fit(good, second_moments(learnt), 0.5 if prior is None else prior)
 
 
-def _score(x: np.ndarray, weights: np.ndarray) -> pa.Array:
-    return pa.array(np.clip((1 + x.astype(float) @ weights) / 2, 0, 1))
-
-
-def _measured(docs: DataFrame, folds: int, fold: int) -> DataFrame:
-    return written(features(docs).withColumn("held_out", held_out("doc_id", folds, fold)), "quality_features")
-
-
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
     """The probability that each document is good, learnt from ``labels`` (doc_id, quality).
 
@@ -136,20 +128,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
     learning.  The share of good documents is taken from the labels outside that fold, or as
     one half without any.  Null labels are left out, and empty texts share one score.
     """
-    measured = _measured(docs, folds, fold)
+    measured = written(features(docs).withColumn("held_out", held_out("doc_id", folds, fold)), "quality_features")
     weights = learn_quality(measured, labels, folds, fold)
-    score = F.arrow_udf(lambda x: _score(fixed_width(x, np.float32), weights), "double").asNondeterministic()
+
+    def likelihood(x: pa.Array) -> pa.Array:
+        return pa.array(np.clip((1 + fixed_width(x, np.float32).astype(float) @ weights) / 2, 0, 1))
+
+    score = F.arrow_udf(likelihood, "double").asNondeterministic()
     return measured.select("doc_id", "held_out", score("features").alias("score")).withColumn(
         "predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``score_quality`` predicts to be good."""
-    weights = learn_quality(_measured(docs, folds, fold), labels, folds, fold)
+    """The rows of ``docs``, with all their columns, that ``score_quality`` predicts to be good.
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        found = [text_features((t.as_py() or "").encode()) for t in texts]
-        return _score(np.array(found, np.float32).reshape(-1, FEATURES), weights)
-
-    return docs.where(score("text") >= ACCEPT_FROM)
+    Of rows that repeat a doc_id, all go if one is rejected.  Rows without one stay.
+    """
+    rejected = score_quality(docs, labels, folds, fold).where("predicted = 0 and doc_id is not null")
+    return without_ids(docs, written(rejected.select("doc_id").distinct(), "quality_rejected"))

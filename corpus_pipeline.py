@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from incidentflow.llm.byte_bpe import decode, encode, vocabulary
 from incidentflow.llm.exact_dedup import drop_copies
-from incidentflow.llm.frames import written
+from incidentflow.llm.frames import bounded_batches, written
 from incidentflow.llm.near_dedup import drop_near_duplicates
 from incidentflow.llm.quality import keep_good
 from incidentflow.llm.source_mix import draw_mix
@@ -21,16 +21,19 @@ from incidentflow.sources.tables import read_table
 
 def quality_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    bounded_batches(spark)
     return keep_good(docs, read_table(spark, data_dir, "labels"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of the documents whose texts are equal but for white space."""
+    bounded_batches(spark)
     return drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word runs."""
+    bounded_batches(spark)
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
@@ -44,6 +47,7 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Returns doc_id, source, n_tokens, ids and round_trip (whether the decoded bytes are the text's).
     """
+    bounded_batches(spark)
     spec = vocabulary()
     coded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), encode(F.col("text"), spec).alias("ids"))
     return coded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",

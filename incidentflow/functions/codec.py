@@ -16,22 +16,28 @@ def encode_event(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def is_corrupt(text: Column) -> Column:
-    """True when the text is NULL or not exactly one complete JSON object."""
-    # Spark's functions stop reading after the first value.  Inside a longer text they have to
-    # read on: as one element of an array, and as the first of exactly two keys.
-    keys = F.json_object_keys(F.concat(F.lit('{"doc":'), text, F.lit(',"end_of_value":1}')))
-    one_object = (F.json_object_keys(text).isNotNull()
-                  & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-                  & (keys == F.array(F.lit("doc"), F.lit("end_of_value")))
-                  & F.btrim(text, F.lit(" \t\n\r")).endswith("}"))
-    return F.coalesce(~one_object, F.lit(True))
+#: Marks the end of a value, as Spark's parser stops after the first one.
+_END = "end_of_value"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parsed(text: Column, fields: list[str]) -> Column:
+    """The value and an end mark, as an array of two objects; anything but one JSON object gives less.
+
+    Fields are variants, which keep the type of the JSON value, so no mistyped one spoils the rest.
+    """
+    row = T.StructType([T.StructField(name, T.VariantType()) for name in (*fields, _END)])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(row), _STRICT)
+
+
+def _is_whole(parsed: Column) -> Column:
+    """Whether ``_parsed`` found exactly one JSON object."""
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[_END].isNotNull(), F.lit(False))
 
 
-def _parsed_schema(fields: list[str]) -> T.StructType:
-    """Text keys as variants, which keep the type of the JSON value."""
-    return T.StructType([T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType)
-                         for f in EVENT_SCHEMA.fields if f.name in fields])
+def is_corrupt(text: Column) -> Column:
+    """True when the text is NULL or not exactly one complete JSON object."""
+    return ~_is_whole(_parsed(text, []))
 
 
 def decode_events(df: DataFrame, keep: list | None = None, value: str = "value",
@@ -41,23 +47,19 @@ def decode_events(df: DataFrame, keep: list | None = None, value: str = "value",
 
     ``fields`` names the fields to decode, all ten by default.  A NULL value or anything
     but one complete JSON object gives them all NULL and corrupt true.  A key of the
-    wrong type is NULL alone; unknown keys are ignored.  The value is parsed once into a
-    struct and the fields are picked from it in a second projection, so the parser does
-    not run once per field, nor again for a filter on the result.
+    wrong type is NULL alone; unknown keys are ignored.  One strict parse decides both
+    validity and fields, which are picked from it in a second projection.
     """
     keep = list(keep or [])
     names = [f for f in EVENT_FIELDS if fields is None or f in fields]
-    text = F.col(value).cast("string")
-    staged = df.select(*keep, F.from_json(text, _parsed_schema(names)).alias("_event"),
-                       is_corrupt(text).alias("corrupt"))
+    staged = df.select(*keep, _parsed(F.col(value).cast("string"), names).alias("_event"))
     kept = [F.col(n) for n in staged.columns[:len(keep)]]
-    decoded = []
+    whole, decoded = _is_whole(F.col("_event")), []
     for f in names:
-        value = F.col("_event")[f]
-        if f in TEXT_FIELDS:
-            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-        decoded.append(F.when(~F.col("corrupt"), value).alias(f))
+        field = F.get("_event", F.lit(0))[f]
+        kind, target = ("STRING", "string") if f in TEXT_FIELDS else ("BIGINT", "int")
+        decoded.append(F.when(whole & (F.schema_of_variant(field) == kind), F.try_variant_get(field, "$", target)).alias(f))
     # The row leaves through a one-element inline: a later filter on a decoded field
     # (say, a usable eventid) then stays above the parser instead of being pushed
     # below it with the parser copied in, which would parse every value twice.
-    return staged.select(F.inline(F.array(F.struct(*kept, *decoded, "corrupt"))))
+    return staged.select(F.inline(F.array(F.struct(*kept, *decoded, (~whole).alias("corrupt")))))

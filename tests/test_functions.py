@@ -164,3 +164,12 @@ def test_second_60_is_no_time_and_zeros_may_lead(spark):
     df = spark.createDataFrame([("2024-01-02 03:04:60",), ("2024-01-02T03:04:60",), ("0" * 20 + "1000",)], "t string")
     got = [r[0] for r in df.select(timestamps.parse_timestamp("t").cast("double")).collect()]
     assert got == [None, None, 1.0]
+
+
+@pytest.mark.parametrize("value", [
+    "{'eventid':'a'}", '{"eventid":"a\tb"}', '{"eventid":"a"} x', '{"eventid":"a"}{"eventid":"b"}', '{"eventid":"a"}]',
+    '{"eventid":"a"},{"eventid":"b"}', '{"eventid":"a"},"nkill":2', '{"eventid":"a",}', '{eventid:"a"}', '{"nkill":012}',
+    '{"nkill":NaN}', '[{"eventid":"a"}]', "5", "null"])
+def test_lenient_json_is_corrupt(spark, value):
+    row = decode_events(spark.createDataFrame([(value,)], "value string")).first()
+    assert row["corrupt"] and not any(row[f] is not None for f in row.asDict() if f != "corrupt")

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 
 from incidentflow.functions import timestamps
 from incidentflow.operators import cleaning, csv_quality, reports, search, topic_analysis
-from incidentflow.plans import exploration, ingest, keyed_jobs
+from incidentflow.plans import exploration, ingest, keyed_jobs, shared_index
 from incidentflow.plans.events import KEYED_COLUMNS, decode_with_version, keyed_rows
 from incidentflow.session import materialize, new_run_dir
 from incidentflow.sources import csv_files
@@ -25,7 +25,7 @@ from incidentflow.sources.tables import (
 )
 from incidentflow.sources.topic import read_topic, stream_topic, write_topic
 from incidentflow.streaming import counts as stream_counts
-from incidentflow.streaming import enrich_stream, feed, upsert
+from incidentflow.streaming import dashboard, enrich_stream, feed, upsert
 from incidentflow.streaming.runner import AVAILABLE_NOW, run_available
 
 
@@ -383,6 +383,29 @@ def merge_topic_into_index(spark, data_dir):
     return table.read().select(*keyed_jobs.MERGED_COLUMNS)
 
 
+RECREATED_COLUMNS = [
+    *shared_index.COMMON, "provstate", "city", "targtype1_txt", "gname", "weaptype1_txt", "casualties", "timestamp",
+    "location", "summary", "success", "suicide", "extended", "processed_timestamp",
+]
+
+
+def index_recreate(spark, data_dir):
+    """The index dropped, created empty with its declared fields, and loaded with every valid document."""
+    run = new_run_dir(spark, "index_recreate")
+    table = shared_index.recreate_index(_docs(spark, data_dir), f"{run}/table", replace=True)
+    return table.read().select(*RECREATED_COLUMNS)
+
+
+def index_shared_writers(spark, data_dir):
+    """One keyed table that stored documents, CSV lines and the topic stream all write to."""
+    table = shared_index.shared_table(spark, f"{new_run_dir(spark, 'index_shared_writers')}/table")
+    shared_index.load(table, shared_index.csv_versions(_lines(spark, data_dir)), "csv")
+    run_available(upsert.start_upsert(_message_stream(spark, data_dir), table, trigger=AVAILABLE_NOW,
+                                      rows_of=shared_index.topic_versions))
+    shared_index.load(table, shared_index.index_versions(_docs(spark, data_dir)), "index")
+    return shared_index.read_shared(table)
+
+
 # -- streams ------------------------------------------------------------------------------------------
 
 def _written_or_empty(spark: SparkSession, read, schema) -> DataFrame:
@@ -456,6 +479,13 @@ def stream_severity_counts(spark, data_dir):
                     "severity_level")
 
 
+def stream_dashboard_totals(spark, data_dir):
+    """Incidents and casualties per year, month, country, region and attack type, kept current by the topic stream."""
+    run = new_run_dir(spark, "stream_dashboard_totals")
+    run_available(dashboard.start_totals(_message_stream(spark, data_dir), run, trigger=AVAILABLE_NOW))
+    return dashboard.read_totals(spark, run)
+
+
 def stream_hourly_ingest_counts(spark, data_dir):
     """Records per UTC hour of producer time, late records counted in their own hour."""
     return _running(spark, data_dir, "stream_hourly_ingest_counts", stream_counts.hourly_counts,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from incidentflow.functions import timestamps
-from incidentflow.operators import cleaning, csv_quality, reports, search, topic_analysis
+from incidentflow.operators import cleaning, csv_quality, patterns, ranked_search, reports, search, topic_analysis
 from incidentflow.plans import exploration, ingest, keyed_jobs, shared_index
 from incidentflow.plans.events import KEYED_COLUMNS, decode_with_version, keyed_rows
 from incidentflow.session import materialize, new_run_dir
@@ -25,7 +25,7 @@ from incidentflow.sources.tables import (
 )
 from incidentflow.sources.topic import read_topic, stream_topic, write_topic
 from incidentflow.streaming import counts as stream_counts
-from incidentflow.streaming import dashboard, enrich_stream, feed, upsert
+from incidentflow.streaming import dashboard, enrich_stream, feed, history, upsert
 from incidentflow.streaming.runner import AVAILABLE_NOW, run_available
 
 
@@ -197,6 +197,21 @@ def weapon_attack_matrix(spark, data_dir):
     return reports.weapon_attack_matrix(_docs(spark, data_dir))
 
 
+def group_campaigns(spark, data_dir, max_gap_days: int = 30):
+    """Each perpetrator group's incidents joined into campaigns without long breaks."""
+    return patterns.group_campaigns(_docs(spark, data_dir), max_gap_days)
+
+
+def country_surge_months(spark, data_dir, deviations: int = 3):
+    """Months in which a country had far more incidents than in its twelve months before."""
+    return patterns.country_surge_months(_docs(spark, data_dir), deviations)
+
+
+def incident_map_tiles(spark, data_dir, max_zoom: int = 10):
+    """Incidents and casualties per map tile at every zoom level."""
+    return patterns.map_tiles(_docs(spark, data_dir), max_zoom)
+
+
 def index_null_profile(spark, data_dir):
     """Per index field, how many documents hold NULL and how many hold an empty string."""
     return reports.null_profile(_docs(spark, data_dir))
@@ -248,6 +263,11 @@ def search_hit_counts(spark, data_dir):
                                     _docs(spark, data_dir))
 
 
+def search_top_documents(spark, data_dir, k: int = 10):
+    """The k most relevant incidents for each stored search request, best first."""
+    return ranked_search.top_documents(read_table(spark, data_dir, SEARCH_REQUESTS), _docs(spark, data_dir), k)
+
+
 def summary_term_frequency(spark, data_dir):
     """Per summary word: documents containing it and total occurrences, no cut."""
     return search.summary_term_frequency(_docs(spark, data_dir))
@@ -479,6 +499,13 @@ def stream_severity_counts(spark, data_dir):
                     "severity_level")
 
 
+def keyed_table_history(spark, data_dir):
+    """Every version of every incident that the stream applied, with the micro-batch that read it first."""
+    run = new_run_dir(spark, "keyed_table_history")
+    run_available(history.start_history(_message_stream(spark, data_dir), run, trigger=AVAILABLE_NOW))
+    return _written_or_empty(spark, lambda: history.read_history(spark, run), history.HISTORY_SCHEMA)
+
+
 def stream_dashboard_totals(spark, data_dir):
     """Incidents and casualties per year, month, country, region and attack type, kept current by the topic stream."""
     run = new_run_dir(spark, "stream_dashboard_totals")

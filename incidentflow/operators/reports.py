@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from incidentflow.functions.enrich import (
     casualties_filled, casualties_strict, month_label, severity_band,
 )
+from incidentflow.operators.ranking import numbered
 
 def rows_count():
     """count(*) as a column."""
@@ -274,7 +275,8 @@ def casualties_by_group(docs: DataFrame) -> DataFrame:
                  F.sum(F.coalesce(F.col("nkill").cast("long"), zero)).alias("killed"),
                  F.sum(F.coalesce(F.col("nwound").cast("long"), zero)).alias("wounded"))
             .withColumn("casualties", F.col("killed") + F.col("wounded")))
-    return _ranked(sums, [F.col("casualties").desc(), F.col("gname").asc()])
+    ranked = numbered(sums, [], [F.col("casualties").desc(), F.col("gname").asc()], "casualties_by_group")
+    return ranked.withColumn("rank", (F.col("at") + 1).cast("int")).drop("at", "total").orderBy("rank")
 
 
 def suicide_share_by_year(docs: DataFrame) -> DataFrame:

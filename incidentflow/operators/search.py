@@ -21,7 +21,7 @@ def rows_count():
     return F.count(F.lit(1))
 
 
-def _field_tokens(docs: DataFrame, fields: list[str], analyzer=None) -> DataFrame:
+def field_tokens(docs: DataFrame, fields: list[str], analyzer=None) -> DataFrame:
     """One row per document and non-NULL field: eventid, field, tokens.
 
     ``analyzer`` maps a column to tokens; by default each field's own analyzer.
@@ -37,12 +37,12 @@ def _field_tokens(docs: DataFrame, fields: list[str], analyzer=None) -> DataFram
 
 def tokenize_fields(docs: DataFrame) -> DataFrame:
     """Word tokens of the plainly analysed fields."""
-    return _field_tokens(docs, PLAIN_TEXT_FIELDS, tokenize)
+    return field_tokens(docs, PLAIN_TEXT_FIELDS, tokenize)
 
 
 def tokenize_stopword_fields(docs: DataFrame) -> DataFrame:
     """Word tokens without stop words of the stop-word-analysed fields."""
-    return _field_tokens(docs, STOPWORD_TEXT_FIELDS, tokenize_stopwords)
+    return field_tokens(docs, STOPWORD_TEXT_FIELDS, tokenize_stopwords)
 
 
 def text_match(docs: DataFrame, field: str = "country_txt", query: str | None = "Republic",
@@ -67,7 +67,7 @@ def text_match(docs: DataFrame, field: str = "country_txt", query: str | None =
     return docs.where(hit).select("eventid")
 
 
-def _normalized_requests(requests: DataFrame) -> DataFrame:
+def normalized_requests(requests: DataFrame) -> DataFrame:
     field = F.lower(F.col("field"))
     mode = F.lower(F.col("mode"))
     return requests.select("request_id", field.alias("field"), mode.alias("mode"), "query")
@@ -90,7 +90,7 @@ def _postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     if not fields:
         return docs.select("eventid", F.lit(None).cast("string").alias("field"),
                            F.lit(None).cast("string").alias("token")).where(F.lit(False))
-    return (_field_tokens(docs, fields)
+    return (field_tokens(docs, fields)
             .select("eventid", "field", F.explode(F.array_distinct("tokens")).alias("token")))
 
 
@@ -101,7 +101,7 @@ def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     Searches for several words count the distinct documents with any of them; a popular one
     is run once.
     """
-    reqs = _normalized_requests(requests)
+    reqs = normalized_requests(requests)
     valid_field = F.col("field").isin(SEARCHABLE_FIELDS)
 
     # Word searches by their distinct tokens.  A short digest stands for the tokens in shuffles.

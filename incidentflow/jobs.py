@@ -25,7 +25,7 @@ from incidentflow.sources.tables import (
 )
 from incidentflow.sources.topic import read_topic, stream_topic, write_topic
 from incidentflow.streaming import counts as stream_counts
-from incidentflow.streaming import dashboard, enrich_stream, feed, history, upsert
+from incidentflow.streaming import dashboard, enrich_stream, feed, history, late, upsert
 from incidentflow.streaming.runner import AVAILABLE_NOW, run_available
 
 
@@ -506,6 +506,13 @@ def keyed_table_history(spark, data_dir):
     return _written_or_empty(spark, lambda: history.read_history(spark, run), history.HISTORY_SCHEMA)
 
 
+def stream_late_records(spark, data_dir, delay: str = "1 hour"):
+    """Late topic records found on the stream; once it has drained, those of ``late_records``."""
+    run = new_run_dir(spark, "stream_late_records")
+    run_available(late.start_late(_message_stream(spark, data_dir), run, trigger=AVAILABLE_NOW, delay=delay))
+    return late.read_late(spark, run)
+
+
 def stream_dashboard_totals(spark, data_dir):
     """Incidents and casualties per year, month, country, region and attack type, kept current by the topic stream."""
     run = new_run_dir(spark, "stream_dashboard_totals")

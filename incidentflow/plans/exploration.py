@@ -58,7 +58,7 @@ def exploration_report(docs: DataFrame, top_countries: int = 10, top_attack_type
     by = {d: g.where(F.col("dim") == d) for d in ["total", *KEYS]}
     years = by["iyear"]
     figures = [
-        _figure(by["total"], "total_count", F.lit(None), F.col("n")),
+        _figure(by["total"].agg(F.coalesce(F.max("n"), F.lit(0)).alias("n")), "total_count", F.lit(None), F.col("n")),
         _figure(years.agg(F.min("iyear").alias("v")), "min_year", F.lit(None), F.col("v")),
         _figure(years.agg(F.max("iyear").alias("v")), "max_year", F.lit(None), F.col("v")),
         _figure(by["country_txt"].agg(F.count(F.lit(1)).alias("v")), "distinct_countries",

@@ -17,12 +17,12 @@ INDEX_PACKAGE = "org.elasticsearch:elasticsearch-spark-30_2.13:<connector versio
 
 def index_options(nodes: str, index: str, key: str = "eventid",
                   batch_entries: int = 1000, batch_bytes: str = "1mb") -> dict[str, str]:
-    """Connector options: upsert by ``key`` into ``index`` (a bare name, no type)."""
+    """Connector options: replace whole documents by ``key`` in ``index`` (a bare name, no type)."""
     return {
         "es.nodes": nodes,
         "es.resource": index,
         "es.mapping.id": key,
-        "es.write.operation": "upsert",
+        "es.write.operation": "index",
         "es.batch.size.entries": str(batch_entries),
         "es.batch.size.bytes": batch_bytes,
     }

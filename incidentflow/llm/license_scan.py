@@ -21,8 +21,14 @@ from incidentflow.llm.frames import written
 
 _GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
         "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version")
+#: What Creative Commons licences ask for, as their identifiers and their names have it.
+_CC = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives", "by-nc": "Attribution-NonCommercial",
+       "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
 #: Notices by SPDX identifier, each with the words that tell it from notices of other licences.
 TEMPLATES = (
+    *((f"CC-{short.upper()}-4.0", f"Licensed under CC {short.upper()} 4.0", f"cc {short} 4") for short in _CC),
+    *((f"CC-{short.upper()}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License",
+       f"commons {name.lower()} 4") for short, name in _CC.items()),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license"),
     ("Apache-2.0", "Licensed under Apache 2.0", "licensed apache"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
@@ -30,7 +36,15 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License", "mit license"),
     ("MIT", "Licensed under MIT", "licensed mit"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "permission granted"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution binary"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution binary"),
+    # The third clause follows the other two, so it decides.
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission", "neither endorse promote"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License", "bsd 2-clause"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License", "bsd 3-clause"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "permission fee granted"),
+    ("ISC", "Licensed under the ISC License", "isc license"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain", "unencumbered public domain"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3", "gnu license 3"),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2", "gnu license 2"),
     ("GPL-1.0-or-later", "This work is licensed under the GNU General Public License", "gnu license"),  # no version named
@@ -43,15 +57,17 @@ TEMPLATES = (
     ("AGPL-3.0-only", "Licensed under the GNU Affero General Public License, version 3", "affero 3"),
     ("AGPL-3.0-or-later", _GNU.format("Affero General Public License", 3), "affero 3"),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0", "mozilla license"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0", "cc by 4"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "cc by-sa 4"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "cc by-nc 4"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla license"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0", "mozilla license"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0", "public domain"),
     ("CC0-1.0", "Licensed under CC0 1.0", "cc0"),
     ("proprietary", "All rights reserved", "rights reserved"),
 )
 LICENSE_FILE = r"(?i)(^|/)(LICEN[CS]E|COPYING|NOTICE)(\.[a-z]+)?$"
 LEAST_COSINE = 0.7
+#: A notice that says what a work is not licensed under, up to the end of its clause.
+_NEGATED = re.compile(r"\b(?:not|never|nor|isn't|aren't|wasn't)\s+(?:\w+\s+){0,2}?(?:licensed|released|distributed|dedicated|covered|available)\b"
+                      r"(?:[^.,;\n]|\.(?=\d)|\n(?!\n))*")
 _WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 #: What versions are written with or without: v3 and 3.0 are 3.
 _VERSION = r"v(?<![a-z0-9]v)(?=[0-9])|\.0(?<=[0-9]\.0)(?!\.?[0-9])"
@@ -92,7 +108,7 @@ class NoticeMatcher:
             return tag[1] if "(" in tag[1] else tag[1].rstrip(")"), 1.0
         lower = _lower(text)
         near = [t for t in self.templates if all(w in lower for w in t[1])]
-        words = notice_words(text) if near else []
+        words = notice_words(_NEGATED.sub(" ", lower)) if near else []
         present = set(words)
         found, most = (None, 0.0), 0.0
         for name, telling, length, template, norm in near:

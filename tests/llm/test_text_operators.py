@@ -225,3 +225,33 @@ def test_small_languages_keep_their_contexts_beside_a_large_one(spark):
     got = {r.doc_id: r for r in identify_languages(docs).collect()}
     assert any(got[i].held_out for i, _, _ in rows)
     assert [got[i].lang_pred for i, _, _ in rows] == [lang for _, _, lang in rows]
+
+
+def test_licences_that_resemble_each_other_and_notices_that_deny_one(spark):
+    # Openings and clauses of public licence texts, in sentences made up for the test.
+    head = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.\n")
+    cases = {
+        head + "1. Source code must retain the notice.\n2. Binaries must reproduce it.": "BSD-2-Clause",
+        head + "1. Source code must retain the notice.\n2. Binaries must reproduce it.\n" + third: "BSD-3-Clause",
+        "This code is not licensed under the GNU General Public License.": None,
+        "It was never released under the MIT License, but it is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Mozilla Public License Version 2.0\n==================\n1. Definitions": "MPL-2.0",
+        "Text: CC BY-ND 4.0": "CC-BY-ND-4.0", "Pictures CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "You may not use this file. " * 3: None, "": None, "word " * 300_000 + "Licensed under the ISC License": "ISC",
+    }
+    rows = [(i, f"{i}/a.txt", text) for i, text in enumerate(cases)]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r.doc_id: r.license for r in got} == dict(enumerate(cases.values()))
+    assert license_scan.scan_licenses(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
+
+
+def test_the_better_of_two_licence_files_speaks_for_a_directory(spark):
+    rows = [(1, "a/LICENSE", "Licensed under MIT"), (2, "a/COPYING", "Mostly licensed under something like Apache 2.0 here"), (3, "a/b/c.txt", "x")]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert {r.doc_id: r.license for r in got.collect()}[3] == "MIT"

@@ -1,27 +1,34 @@
 """Page filtering by URL: site rules first, then a weighted vocabulary of URL words.
 
-The vocabulary is searched with one Aho-Corasick automaton.  A term counts only as a word of
-its own: no letter or digit may touch it.  One strict term rejects a page, and so do several
-different soft ones, none of which is enough by itself.
+The vocabulary is searched with one Aho-Corasick automaton in the decoded URL.  A term counts only
+as a word of its own, with no letter or digit next to it; a stem may go on.  One strict term or
+stem rejects a page, and so do several different soft ones, none of which is enough by itself.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import lru_cache
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that mark adult, gambling, malware or spam sites by themselves.
-STRICT = ("adult", "casino", "escort", "hentai", "malware", "nude", "phishing", "porn", "sex",
-          "spam", "viagra", "warez", "xxx")
+#: Beginnings of words that mark adult, gambling, malware or spam sites by themselves.
+STEMS = ("camgirl", "casino", "hentai", "phish", "porn", "spam", "viagra", "warez", "xxx")
+#: Words that do so only as they stand.
+STRICT = ("bdsm", "blackjack", "bukkake", "cialis", "escorts", "fetish", "gangbang", "keygen", "levitra", "malware", "milf",
+          "nsfw", "nudes", "roulette", "serialz", "sexcam", "sexcams", "sexshop", "sextube", "spyware", "upskirt", "webcamsex", "xnxx", "xvideos")
 #: Words that also occur in ordinary URLs; two different ones mark a page.
-SOFT = ("ads", "bet", "bets", "betting", "bonus", "cheap", "click", "crack", "dating", "deals",
-        "free", "jackpot", "keygen", "loan", "loans", "pills", "poker", "slots", "torrent",
-        "track", "tracker", "win", "winner")
+SOFT = ("ads", "adult", "adults", "babes", "bet", "bets", "betting", "bonus", "bookmaker", "cams", "cheap", "click", "crack", "cracked", "dating", "erotic",
+        "escort", "free", "gambling", "girls", "hookup", "hot", "jackpot", "lottery", "loan", "loans", "naked", "nude", "odds", "payday",
+        "pharmacy", "pills", "poker", "sex", "sexy", "singles", "slot", "slots", "spins", "stake", "steroids", "strip", "teens",
+        "torrent", "torrents", "track", "tracker", "wager", "weightloss", "win", "winner")
 STRICT_WEIGHT, SOFT_WEIGHT, REJECT_FROM = 2, 1, 2
+#: Names of query parameters tell nothing about a page.
+PARAMETER = re.compile(r"[?&][^?&=/]*=")
 
 
 @dataclass(frozen=True)
@@ -42,33 +49,36 @@ SITE_RULES = (SiteRule("block", "net"), SiteRule("allow", "example.net", "/en/")
 
 
 @lru_cache(4)
-def _automaton(weights: tuple[tuple[str, int], ...]):
+def _automaton(terms: tuple[tuple[str, int, bool], ...]):
     import ahocorasick
 
     automaton = ahocorasick.Automaton()
-    for term, weight in weights:
-        automaton.add_word(term, (term, weight))
+    for term in terms:
+        automaton.add_word(term[0], term)
     automaton.make_automaton()
     return automaton
 
 
-def url_weight(url: str, weights: tuple[tuple[str, int], ...]) -> int:
-    """The summed weights of the different terms that stand as words in a URL."""
-    url = url.lower()
+def url_weight(url: str, terms: tuple[tuple[str, int, bool], ...]) -> int:
+    """The summed weights of the different ``terms`` in a URL: (term, weight, whether the word may go on)."""
+    # Signs may be encoded twice, once by the page that links to the URL.
+    url = PARAMETER.sub("?", unquote(unquote(url)).lower())
     found = {}
-    for last, (term, weight) in _automaton(weights).iter(url):
+    for last, (term, weight, stem) in _automaton(terms).iter(url):
         first = last - len(term) + 1
-        if not url[first - 1:first].isalnum() and not url[last + 1:last + 2].isalnum():
+        if not url[max(first - 1, 0):first].isalnum() and (stem or not url[last + 1:last + 2].isalnum()):
             found[term] = weight
     return sum(found.values())
 
 
-def vocabulary_weight(url: Column, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> Column:
-    weights = (*((t, SOFT_WEIGHT) for t in soft), *((t, STRICT_WEIGHT) for t in strict))
+def vocabulary_weight(url: Column, stems: tuple[str, ...] = STEMS, strict: tuple[str, ...] = STRICT,
+                      soft: tuple[str, ...] = SOFT) -> Column:
+    terms = (*((t, SOFT_WEIGHT, False) for t in soft), *((t, STRICT_WEIGHT, False) for t in strict),
+             *((t, STRICT_WEIGHT, True) for t in stems))
 
     @F.arrow_udf("int")
     def weight(urls: pa.Array) -> pa.Array:
-        return pa.array([url_weight(u.as_py() or "", weights) for u in urls], pa.int32())
+        return pa.array([url_weight(u.as_py() or "", terms) for u in urls], pa.int32())
 
     return weight(url)
 

@@ -255,3 +255,23 @@ def test_the_better_of_two_licence_files_speaks_for_a_directory(spark):
     rows = [(1, "a/LICENSE", "Licensed under MIT"), (2, "a/COPYING", "Mostly licensed under something like Apache 2.0 here"), (3, "a/b/c.txt", "x")]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"))
     assert {r.doc_id: r.license for r in got.collect()}[3] == "MIT"
+
+
+def test_url_words_against_a_search_term_by_term(spark):
+    from urllib.parse import unquote
+    cases = {"http://a.example/?click=1&track=2": "allow", "http://a.example/free-deals": "allow", "http://a.example/sex-education/health": "allow",
+             "http://pornhub.example/": "block", "http://a.example/pornography": "block", "http://a.example/%70orn": "block",
+             "http://a.example/%2570orn": "block", "http://a.example/unporn": "allow", "http://a.example/essex": "allow",
+             "http://ads-track.example/": "block", "http://a.example/?q=casino": "block", "http://free-bets.example/": "block", "http://a.example/free/free": "allow", "porn": "block", "": "allow", None: "allow",
+             "http://a.example/" + "x" * 200_000 + "/casino": "block"}
+    rng = random.Random(9)
+    parts = [*url_filter.STEMS, *url_filter.STRICT, *url_filter.SOFT, "news", "a", "1", "%20", "%41"]
+    urls = [*cases] * 2 + ["http://h.example/" + "".join(rng.choice(parts) + rng.choice(["", "-", "/", "s"]) for _ in range(4)) for _ in range(300)]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
+    assert [r.verdict for r in got[:len(cases)]] == [r.verdict for r in got[len(cases):2 * len(cases)]] == list(cases.values())
+    for r, url in zip(got, urls):
+        text = re.sub("[?&][^?&=/]*=", "?", unquote(unquote(url or "")).lower())
+        weight = sum(w * bool(re.search(rf"(?<![^\W_]){t}{end}", text)) for terms, w, end in (
+            (url_filter.STEMS, 2, ""), (url_filter.STRICT, 2, r"(?![^\W_])"), (url_filter.SOFT, 1, r"(?![^\W_])")) for t in terms)
+        assert r.url_weight == weight, url
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

@@ -18,10 +18,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentflow.llm.frames import bounded_batches, grouped, written
+from incidentflow.operators.ranking import numbered
 
 ARITY, HEIGHT = 8, 4
 BLOCK = ARITY ** HEIGHT
@@ -101,24 +102,6 @@ def height_of(total: int) -> int:
 
 # -- levels of blocks -----------------------------------------------------------------------------
 
-def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """``rows`` with ``at``, their place by ``order`` within their group, and ``total``, its size.
-
-    Rows are sorted over the whole cluster; each partition numbers its own, and a small table of
-    counts tells where its part of a group begins.
-    """
-    by = [F.col(c).asc_nulls_first() for c in (*GROUP, *order)]
-    # The upper bits of this number name the partition, the lower ones count its rows.
-    rows = written(rows.repartitionByRange(*by).sortWithinPartitions(*by)
-                   .withColumn("seen", F.monotonically_increasing_id()), name).withColumn("part", F.shiftright("seen", 33))
-    counts = rows.groupBy(*GROUP, "part").agg(F.min("seen").alias("first"), F.count("*").alias("n"))
-    group = Window.partitionBy(*GROUP)
-    starts = counts.select(
-        *GROUP, "part", (F.sum("n").over(group.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"),
-        F.sum("n").over(group).alias("total"))
-    return rows.join(starts, [*GROUP, "part"]).withColumn("at", F.col("seen") + F.col("shift")).drop("seen", "part", "shift")
-
-
 def build_blocks(nodes: DataFrame, name: str) -> DataFrame:
     """The written logs of all blocks over ``nodes``, each with its last node as ``top``."""
     kinds = pa.schema([("has_group", pa.bool_()), ("group", pa.string()), ("block", pa.int64()), ("total", pa.int64()),
@@ -203,11 +186,11 @@ def manifest(rows: DataFrame) -> DataFrame:
     """
     bounded_batches(rows.sparkSession)
     leaves = numbered(rows.select(F.col("group").isNotNull().alias("has_group"), F.coalesce("group", F.lit("")).alias("group"),
-                                  "id", "digest", "claimed"), ["id", "digest", "claimed"], "merkle_leaves")
+                                  "id", "digest", "claimed"), GROUP, ["id", "digest", "claimed"], "merkle_leaves")
     levels = build_tree(leaves, "merkle_log")
     tops = numbered(subroots(levels).select(
         F.lit(True).alias("has_group"), F.lit("").alias("group"), F.col("has_group").alias("sub_has"),
-        F.col("group").alias("sub_group"), "subroot"), ["sub_has", "sub_group"], "merkle_subroots")
+        F.col("group").alias("sub_group"), "subroot"), GROUP, ["sub_has", "sub_group"], "merkle_subroots")
     upper = build_tree(tops.select(*GROUP, "at", "total", F.lit(None).cast("long").alias("id"),
                                    F.lit(None).cast("string").alias("claimed"), F.col("subroot").alias("digest")), "merkle_top")
     last = subroots(upper).first()

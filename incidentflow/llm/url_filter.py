@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 #: Beginnings of words that mark adult, gambling, malware or spam sites by themselves.
 STEMS = ("camgirl", "casino", "hentai", "phish", "porn", "spam", "viagra", "warez", "xxx")
 #: Words that do so only as they stand.
-STRICT = ("bdsm", "blackjack", "bukkake", "cialis", "escorts", "fetish", "gangbang", "keygen", "levitra", "malware", "milf",
+STRICT = ("adult", "bdsm", "blackjack", "bukkake", "cialis", "escorts", "fetish", "gangbang", "keygen", "levitra", "malware", "milf",
           "nsfw", "nudes", "roulette", "serialz", "sexcam", "sexcams", "sexshop", "sextube", "spyware", "upskirt", "webcamsex", "xnxx", "xvideos")
 #: Words that also occur in ordinary URLs; two different ones mark a page.
-SOFT = ("ads", "adult", "adults", "babes", "bet", "bets", "betting", "bonus", "bookmaker", "cams", "cheap", "click", "crack", "cracked", "dating", "erotic",
+SOFT = ("ads", "adults", "babes", "bet", "bets", "betting", "bonus", "bookmaker", "cams", "cheap", "click", "crack", "cracked", "dating", "erotic",
         "escort", "free", "gambling", "girls", "hookup", "hot", "jackpot", "lottery", "loan", "loans", "naked", "nude", "odds", "payday",
         "pharmacy", "pills", "poker", "sex", "sexy", "singles", "slot", "slots", "spins", "stake", "steroids", "strip", "teens",
         "torrent", "torrents", "track", "tracker", "wager", "weightloss", "win", "winner")

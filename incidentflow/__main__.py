@@ -4,13 +4,15 @@
     python -m incidentflow JOB DATA_DIR [--rows N] [--master local[8]]
     python -m incidentflow publish CSV_DIR TOPIC_DIR
     python -m incidentflow backfill CSV_DIR TABLE_DIR
+    python -m incidentflow load CSV_DIR TARGET_DIR
     python -m incidentflow console TOPIC_DIR CHECKPOINT_DIR [--every "10 seconds"]
     python -m incidentflow upsert TOPIC_DIR TABLE_DIR [--every "30 seconds"]
 
 A job runs over a data folder and prints its result; streaming jobs run over the
 available records and stop.  ``publish`` and ``backfill`` load every ``gtd.csv`` below a
 folder into a new topic folder or the keyed table; refused lines go to ``TOPIC_DIR_rejected``
-or the table's ``_quarantine`` folder.  ``console`` and ``upsert`` are live streams over a
+or the table's ``_quarantine`` folder.  ``load`` does both
+in one go, into new folders below ``TARGET_DIR``.  ``console`` and ``upsert`` are live streams over a
 file-backed topic folder: they print enriched records, or keep the keyed table
 current, on every trigger until stopped, resuming from their checkpoint.
 """
@@ -26,7 +28,7 @@ from incidentflow import jobs
 from incidentflow.session import build_session
 
 LIVE = ("console", "upsert")
-LOADS = ("publish", "backfill")
+LOADS = ("publish", "backfill", "load")
 
 
 def job_names() -> list[str]:
@@ -50,11 +52,18 @@ def run_live(kind: str, topic_dir: str, target: str, every: str | None, master:
 
 
 def run_load(kind: str, csv_dir: str, target: str, master: str | None) -> None:
-    from incidentflow.plans import ingest, keyed_jobs
+    from incidentflow.plans import folder_load, ingest, keyed_jobs
+    from incidentflow.schema import CSV_USED_COLUMNS
     from incidentflow.sources.csv_files import scan_files
 
     spark = build_session(master=master)
-    lines, target = scan_files(spark, csv_dir), target.rstrip("/")
+    target = target.rstrip("/")
+    if kind == "load":
+        load = folder_load.load_folder(spark, csv_dir, target)
+        print(f"{load.published.sent} lines published, {load.published.errors} rejected, "
+              f"{load.table.read().count()} incidents in the table")
+        return
+    lines = scan_files(spark, csv_dir, columns=CSV_USED_COLUMNS)
     if kind == "publish":
         result = ingest.publish(spark, lines, target, f"{target}_rejected")
         print(f"{result.sent} lines published, {result.errors} rejected")

@@ -30,7 +30,9 @@ def test_load_csv_files_with_different_column_orders(spark, scratch, capsys):
             f.write(text)
     assert main(["publish", f"{scratch}/csv", f"{scratch}/topic"]) == 0
     assert main(["backfill", f"{scratch}/csv", f"{scratch}/table"]) == 0
-    assert capsys.readouterr().out.splitlines() == ["2 lines published, 1 rejected", "2 incidents in the table"]
+    assert main(["load", f"{scratch}/csv", f"{scratch}/both"]) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "2 lines published, 1 rejected", "2 incidents in the table", "2 lines published, 1 rejected, 2 incidents in the table"]
     wanted = {("202001010001", 3, 4), ("202001020001", 7, 8)}
     for rows in (read_published(spark, f"{scratch}/topic"), keyed_table(spark, f"{scratch}/table").read()):
         assert {tuple(r) for r in rows.select("eventid", "nkill", "nwound").collect()} == wanted

@@ -183,8 +183,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         return pa.array([{"lang": lang, "score": score} for lang, score in found],
                         pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    return (docs.withColumn("found", predict.asNondeterministic()("text"))
-            .withColumns({"lang_pred": F.col("found.lang"), "score": F.col("found.score")}).drop("found"))
+    return (docs.withColumn("_prediction", predict.asNondeterministic()("text"))
+            .withColumns({"lang_pred": F.col("_prediction.lang"), "score": F.col("_prediction.score")}).drop("_prediction"))
 
 
 def identify_languages(docs: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:

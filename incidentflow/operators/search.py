@@ -1,9 +1,8 @@
 """Word and exact-value search over the keyed index, and token statistics.
 
 Nine index fields are searchable by word; all but ``summary`` also by exact value.
-Searches run as joins against per-field postings rather than as one scan per
-request, so the cost grows with the index and the number of distinct searches, not
-with their product.
+Searches run as joins against the different values of short fields, and against sets of
+documents for summaries, rather than as one scan per request.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentflow.functions.text import analyze, tokenize, tokenize_stopwords
+from incidentflow.llm.frames import written
 from incidentflow.schema import (
     EXACT_FIELDS, PLAIN_TEXT_FIELDS, SEARCHABLE_FIELDS, STOPWORD_TEXT_FIELDS,
 )
@@ -80,62 +80,67 @@ def _query_tokens(field: Column, query: Column) -> Column:
         F.when(stop_analyzed, tokenize_stopwords(query)).otherwise(tokenize(query))))
 
 
-def _postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(eventid, field, token) for every distinct token of every searched field.
+def value_counts(docs: DataFrame) -> DataFrame:
+    """(field, value, documents, first_id) for every value of the exactly searchable fields.
 
-    Only fields that some search targets are tokenized; that list has at most nine
-    names.
+    ``first_id`` is the smallest eventid that has the value.
     """
-    fields = sorted(r["field"] for r in wanted.select("field").distinct().collect())
-    if not fields:
-        return docs.select("eventid", F.lit(None).cast("string").alias("field"),
-                           F.lit(None).cast("string").alias("token")).where(F.lit(False))
-    return (field_tokens(docs, fields)
-            .select("eventid", "field", F.explode(F.array_distinct("tokens")).alias("token")))
+    entries = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in EXACT_FIELDS))
+    return (docs.select("eventid", F.explode(entries).alias("v")).where("v.value is not null")
+            .groupBy("v.field", "v.value").agg(rows_count().alias("documents"), F.min("eventid").alias("first_id")))
+
+
+def value_tokens(values: DataFrame) -> DataFrame:
+    """``values`` with the tokens of each value under its field's analyzer."""
+    return values.withColumn("tokens", F.when(F.col("field").isin(STOPWORD_TEXT_FIELDS), tokenize_stopwords("value"))
+                             .otherwise(tokenize("value")))
+
+
+def _summary_hits(docs: DataFrame, search_tokens: DataFrame) -> DataFrame:
+    """(search, hits): the summaries that have any token of each search.
+
+    The summaries with a token are bits, 64 to a number, which are joined and counted together.
+    """
+    place = F.monotonically_increasing_id()
+    words = (docs.where("summary is not null").select(place.alias("place"), analyze("summary").alias("tokens"))
+             .select("place", F.explode("tokens").alias("token"))
+             .join(search_tokens.select("token").distinct(), "token", "left_semi")
+             .groupBy("token", F.shiftright("place", 6).alias("block"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")))
+    return (words.repartition("block").join(search_tokens, "token")
+            .groupBy("search", "block").agg(F.bit_or("bits").alias("bits"))
+            .groupBy("search").agg(F.sum(F.bit_count("bits")).alias("hits")))
 
 
 def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Documents matched by every search request, 0 included.
 
-    Searches for one word take its document count, and exact searches that of their value.
-    Searches for several words count the distinct documents with any of them; a popular one
-    is run once.
+    Equal searches are run once.  Short fields are searched by their different values, each
+    with its number of documents; summaries by sets of documents.
     """
     reqs = normalized_requests(requests)
-    valid_field = F.col("field").isin(SEARCHABLE_FIELDS)
 
     # Word searches by their distinct tokens.  A short digest stands for the tokens in shuffles.
-    match_reqs = (reqs.where(valid_field & (F.col("mode") == "match"))
-                  .select("request_id", "field", _query_tokens(F.col("field"), F.col("query")).alias("tokens"))
-                  .where(F.size("tokens") > 0)
-                  .withColumn("search", F.unhex(F.sha2(F.to_json(F.struct("field", "tokens")), 256))))
-    postings = _postings(docs, match_reqs)
-
-    # With one token, the documents that have it are the hits.
-    single = match_reqs.where(F.size("tokens") == 1).select("request_id", "field", F.col("tokens")[0].alias("token"))
-    per_token = postings.groupBy("field", "token").agg(rows_count().alias("hits"))
-    single_hits = single.join(per_token, ["field", "token"], "left").select("request_id", "hits")
-
-    # With several, a document may have more than one of them and counts once.
-    several = match_reqs.where(F.size("tokens") > 1)
-    search_tokens = several.select("search", "field", F.explode("tokens").alias("token")).distinct()
-    per_search = (postings.join(search_tokens, ["field", "token"]).select("search", "eventid").distinct()
-                  .groupBy("search").agg(rows_count().alias("hits")))
-    several_hits = several.select("request_id", "search").join(per_search, "search", "left").select("request_id", "hits")
-
-    # Exact searches: per (field, value) document counts.
-    values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"))
-                       for f in EXACT_FIELDS])
-    value_counts = (docs.select(F.explode(values).alias("v"))
-                    .where(F.col("v.value").isNotNull())
-                    .groupBy(F.col("v.field").alias("field"), F.col("v.value").alias("query"))
-                    .agg(rows_count().alias("hits")))
-    term_reqs = reqs.where(F.col("field").isin(EXACT_FIELDS) & (F.col("mode") == "term")
-                           & F.col("query").isNotNull())
-    term_hits = (term_reqs.join(value_counts, ["field", "query"], "left")
-                 .select("request_id", "hits"))
-
-    found = single_hits.unionByName(several_hits).unionByName(term_hits)
+    by_word = (reqs.where(F.col("field").isin(SEARCHABLE_FIELDS) & (F.col("mode") == "match"))
+               .select("request_id", "field", _query_tokens(F.col("field"), F.col("query")).alias("tokens"))
+               .where(F.size("tokens") > 0)
+               .withColumn("search", F.unhex(F.sha2(F.to_json(F.struct("field", "tokens")), 256))))
+    # Written, so that Spark knows how few they are.
+    search_tokens = written(by_word.select("search", "field", F.explode("tokens").alias("token")).distinct(), "search_tokens")
+    values = written(value_counts(docs), "search_values")
+
+    # A value may have several of a search's tokens and counts once.
+    value_hits = (value_tokens(values).select("field", "value", "documents", F.explode(F.array_distinct("tokens")).alias("token"))
+                  .join(search_tokens, ["field", "token"])
+                  .groupBy("search", "value").agg(F.first("documents").alias("documents"))
+                  .groupBy("search").agg(F.sum("documents").alias("hits")))
+    summary_hits = _summary_hits(docs, search_tokens.where("field = 'summary'").select("search", "token"))
+    word_hits = by_word.select("request_id", "search").join(value_hits.unionByName(summary_hits), "search")
+
+    exact = reqs.where((F.col("mode") == "term") & F.col("query").isNotNull()).withColumnRenamed("query", "value")
+    exact_hits = exact.join(values, ["field", "value"]).select("request_id", F.col("documents").alias("hits"))
+
+    found = word_hits.select("request_id", "hits").unionByName(exact_hits)
     return (requests.select("request_id").join(found, "request_id", "left")
             .select("request_id", F.coalesce("hits", F.lit(0).cast("long")).alias("hits")))
 

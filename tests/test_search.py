@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from incidentflow.operators import search
+from incidentflow.operators import ranked_search, search
 from incidentflow.schema import SEARCHABLE_FIELDS
 from test_plans import plan_of
 
@@ -27,3 +27,12 @@ def test_hits_are_counted_without_a_row_for_each_search_and_document(tables):
     assert {r.request_id: r.hits for r in got.collect()} == {
         i: sum(bool(set(query.split()) & set(t[field].split())) for t in texts.values()) for i, field, _, query in asked}
     assert not [line for line in plan_of(got).splitlines() if "Exchange hashpartitioning(" in line and "eventid" in line]
+
+
+def test_best_documents_are_the_same_in_many_blocks(tables, monkeypatch):
+    _, asked, requests, docs = tables
+    whole = sorted(map(tuple, ranked_search.top_documents(requests, docs, 7).collect()))
+    monkeypatch.setattr(ranked_search, "VALUES", 40)
+    monkeypatch.setattr(ranked_search, "SEARCHES", 5)
+    assert sorted(map(tuple, ranked_search.top_documents(requests, docs, 7).collect())) == whole
+    assert len(whole) == 7 * len(asked)

@@ -1,19 +1,11 @@
-"""Near-duplicate vectors by a subspace pigeonhole join.
-
-Unit vectors with a cosine of c are 2 - 2c apart in squared distance.  Cut into equal blocks of
-dimensions, two of them must be within an equal share of that in at least one block.  A random
-rotation beforehand spreads the differences over the blocks.
-
-A label of up to ``CELL`` vectors is one cell, where every link is found.  In a larger label each
-block is joined by itself: the signs of random directions within the block put its vectors into
-small cells, a few times over, and what is in range there is verified on the whole vectors.  There
-are as many signs as the label's size asks for, so that a vector is compared with about as many
-others in a label of any size.  At a cosine of exactly 0.98 about one pair in a thousand is never
-in one cell; closer pairs are missed less.  A pair found repeatedly counts where it is found first.
-
-Equal vectors are joined once.  Crowded cells are cut into chunks, with a group for each pair of
-chunks.  Groups return a count for each vector and a few links that join what belongs together,
-never the pairs themselves.
+"""Near-duplicate vectors, by comparing all vectors of a label.
+
+Each label is cut into chunks of vectors, with a group for each pair of chunks, where a product of
+matrices gives all cosines.  So no link is missed in a label of any size, and a task holds two
+chunks at most.
+
+Equal vectors are joined once.  Groups return a count for each vector and a few links that join
+what belongs together, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -24,19 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from incidentflow.llm.frames import components, grouped, smallest_reachable, written
-from incidentflow.llm.shingles import mix
 
-BLOCKS = 8
-#: Vectors compared in one group: a whole label, or a chunk of a crowded cell.
+#: Vectors in a chunk, on average.
 CELL = 8192
-#: Signs that a label beyond one cell has at least.  With fewer, the joins of all blocks would
-#: compare more pairs than the label has.
-LEAST_BITS = 5
-#: Room for rounding in squared distances.
-SLACK = 1e-9
+#: Room for rounding in cosines.
+SLACK = 1e-12
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -44,105 +30,43 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
 
 
-def rotated_blocks(units: np.ndarray) -> np.ndarray:
-    """Unit vectors after a fixed random rotation, as (rows, blocks, dimensions).
-
-    Random signs and a Hadamard transform: sums in a fixed order, so that a vector has exactly
-    the same values in every task.
-    """
-    width = max(BLOCKS * 2, 1 << (units.shape[1] - 1).bit_length())
-    x = np.zeros((len(units), width))
-    x[:, :units.shape[1]] = units
-    x *= np.where(mix(np.arange(1, width + 1, dtype=np.uint64)) & np.uint64(1), 1.0, -1.0)
-    step = 1
-    while step < width:
-        pairs = x.reshape(len(x), -1, 2, step)
-        x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2).reshape(len(x), width)
-        step *= 2
-    return (x / width ** 0.5).reshape(len(x), BLOCKS, -1)
-
-
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def cell_codes(vectors: np.ndarray, bits: int) -> np.ndarray:
-    """The cell of each vector in each table, as (rows, tables); table t belongs to block t % 8.
-
-    Without ``bits`` there is one table with one cell.
-    """
-    if not bits:
-        return np.zeros((len(vectors), 1), np.int64)
-    parts = rotated_blocks(vectors)
-    codes = []
-    for table in range(BLOCKS * (1 + bits // 3)):
-        directions = np.random.default_rng(table).normal(size=(parts.shape[2], bits))
-        along = np.zeros((len(vectors), bits))
-        for d, direction in enumerate(directions):  # in a fixed order, as in the rotation
-            along += parts[:, table % BLOCKS, d, None] * direction
-        codes.append((along > 0) @ (1 << np.arange(bits)))
-    return np.column_stack(codes)
-
-
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _codes(vectors: pa.Array, bits: pa.Array) -> pa.Array:
-    kinds = np.column_stack([vectors.value_lengths().to_numpy(), bits.to_numpy()])
-    codes = np.empty(len(vectors), object)
-    for kind in np.unique(kinds, axis=0):  # lengths may differ from row to row
-        rows = np.flatnonzero((kinds == kind).all(1))
-        found = cell_codes(matrix(vectors.take(pa.array(rows))), int(kind[1]))
-        for row, cells in zip(rows, found):
-            codes[row] = cells
-    return pa.array(codes, pa.list_(pa.int64()))
-
-
 def linked_rows(vectors: np.ndarray, copies: np.ndarray, ids: np.ndarray, one: np.ndarray, other: np.ndarray,
-                bits: int, table: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the rows ``one`` and ``other`` that ``table`` is the first to find.
+                least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the rows ``one`` and ``other``, which may be the same.
 
     Returns for each row the number of vectors linked to it, and the first row reachable.
     """
     n, units = len(vectors), _unit(vectors)
-    budget = (2 - 2 * least) / BLOCKS + SLACK
-    if bits:
-        parts, codes = rotated_blocks(units), cell_codes(vectors, bits)[:, :table]
-        own = parts[:, table % BLOCKS]
-        squares = (own ** 2).sum(1)
-
-    def first_here(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        near = np.zeros((len(a), BLOCKS))
-        for d in range(parts.shape[2]):
-            near += (parts[a, :, d] - parts[b, :, d]) ** 2
-        near = near <= budget
-        earlier = (codes[a] == codes[b]) & near[:, np.arange(table) % BLOCKS]
-        return near[:, table % BLOCKS] & ~earlier.any(1) & ((units[a] * units[b]).sum(1) >= least)
-
     links, label = np.zeros(n, np.int64), np.arange(n)
+    beside = units[other].T
     for rows in np.array_split(one, len(one) // 256 + 1):
-        if bits:
-            found = squares[rows, None] + squares[other] - 2 * own[rows] @ own[other].T <= budget + SLACK
-        else:
-            found = units[rows] @ units[other].T >= least
+        cosines = units[rows] @ beside
+        found = cosines >= least - SLACK
         if one is other:
             found &= rows[:, None] < other
         a, b = np.nonzero(found)
+        close = np.flatnonzero(cosines[a, b] < least + SLACK)
         a, b = rows[a], other[b]
-        a, b = a[ids[a] != ids[b]], b[ids[a] != ids[b]]
-        if bits:
-            kept = np.concatenate([first_here(a[i:i + 65536], b[i:i + 65536]) for i in range(0, len(a) + 1, 65536)])
-            a, b = a[kept], b[kept]
+        kept = ids[a] != ids[b]
+        # The last digits of a matrix product depend on its size.
+        kept[close] &= (units[a[close]] * units[b[close]]).sum(1) >= least
+        a, b = a[kept], b[kept]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         label = smallest_reachable(n, a, b, label)
     return links, label
 
 
-def _joined(cells: DataFrame, least: float) -> DataFrame:
-    """(first_id, links, node, parent) of vectors placed in cells."""
-    keys = ["label", "length", "bits", "table", "code"]
-    crowded = written(cells.groupBy(*keys).agg(F.ceil(F.count("*") / CELL).alias("chunks"))
-                      .where("chunks > 1"), "vector_cells")
-    placed = (cells.join(crowded, keys, "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+def _joined(different: DataFrame, least: float) -> DataFrame:
+    """(first_id, links, node, parent) of different vectors."""
+    keys = ["label", "length"]
+    different = different.withColumn("length", F.size("embedding"))
+    chunks = written(different.groupBy(*keys).agg(F.ceil(F.count("*") / CELL).alias("chunks")), "vector_chunks")
+    placed = (different.join(chunks, keys)
               .withColumn("chunk", F.expr("pmod(xxhash64(first_id), chunks)"))
               .withColumn("other", F.explode(F.expr("sequence(0L, chunks - 1)")))
               .select(*keys, F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
@@ -154,7 +78,7 @@ def _joined(cells: DataFrame, least: float) -> DataFrame:
             one = np.flatnonzero(low)
             links, label = linked_rows(
                 matrix(group["embedding"].combine_chunks()), group["copies"].to_numpy(), ids, one,
-                one if low.all() else np.flatnonzero(~low), group["bits"][0].as_py(), group["table"][0].as_py(), least)
+                one if group["low"][0] == group["high"][0] else np.flatnonzero(~low), least)
             some = links > 0
             pair = np.sort(np.column_stack([ids, ids[label]])[some], axis=1)
             yield pa.RecordBatch.from_arrays(
@@ -180,12 +104,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
         and exists(embedding, x -> x != 0)""")
     different = written(vectors.where(whole).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
-    large = written(different.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") > CELL), "vector_labels")
-    bits = F.coalesce(F.ceil(F.log2(F.col("size") / CELL)) + (LEAST_BITS - 1), F.lit(0)).cast("int")
-    cells = (different.join(large, "label", "left").withColumn("bits", bits)
-             .select("label", F.size("embedding").alias("length"), "bits", "first_id", "copies", "embedding",
-                     F.posexplode(_codes("embedding", "bits")).alias("table", "code")))
-    links = written(_joined(cells, least), "vector_links")
+    links = written(_joined(different, least), "vector_links")
     roots = components(links.where("node != parent"), "vector_components")
     counts = links.groupBy("first_id").agg(F.sum("links").alias("links"))
     known = (different.join(counts, "first_id", "left").join(roots, F.col("first_id") == F.col("node"), "left")

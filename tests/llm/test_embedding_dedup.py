@@ -4,7 +4,7 @@ import pytest
 from incidentflow.llm import embedding_dedup
 
 
-@pytest.mark.parametrize("cell", [8192, 16])  # whole labels, or hashed cells of which dense ones are cut
+@pytest.mark.parametrize("cell", [8192, 16])  # whole labels, or labels cut into chunks
 def test_links_match_all_pairs(spark, monkeypatch, cell):
     monkeypatch.setattr(embedding_dedup, "CELL", cell)
     rng = np.random.default_rng(5)
@@ -30,19 +30,16 @@ def test_links_match_all_pairs(spark, monkeypatch, cell):
     assert embedding_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
-def test_pairs_at_the_threshold_are_found_in_large_labels():
+def test_pairs_at_the_threshold_are_found_in_large_labels(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL", 256)
     rng = np.random.default_rng(3)
     one, off = rng.normal(size=(2, 2000, 64))
     one /= np.linalg.norm(one, axis=1)[:, None]
     off -= (off * one).sum(1)[:, None] * one
     other = 0.98001 * one + (1 - 0.98001 ** 2) ** 0.5 * off / np.linalg.norm(off, axis=1)[:, None]
-    parts = [embedding_dedup.rotated_blocks(x) for x in (one, other)]
-    in_range = ((parts[0] - parts[1]) ** 2).sum(2) <= 0.04 / embedding_dedup.BLOCKS
-    assert in_range.any(1).all()
-    for bits in (5, 8, 12, 16):
-        same = embedding_dedup.cell_codes(one, bits) == embedding_dedup.cell_codes(other, bits)
-        found = same & in_range[:, np.arange(same.shape[1]) % embedding_dedup.BLOCKS]
-        assert found.any(1).mean() > 0.995
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*one, *other])]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got.collect()) == [(i, 1, i % 2000) for i in range(4000)]
 
 
 def test_rows_that_repeat_a_vec_id_share_their_links(spark):

@@ -49,7 +49,9 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     bounded_batches(spark)
     spec = vocabulary()
-    coded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), encode(F.col("text"), spec).alias("ids"))
+    # Written, so that encoding and decoding take turns in the same Python workers.
+    coded = written(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), encode(F.col("text"), spec).alias("ids")),
+                    "encoded_texts")
     return coded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
                         (decode(F.col("ids"), spec) == F.col("text").cast("binary")).alias("round_trip"))
 

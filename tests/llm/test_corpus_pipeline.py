@@ -35,3 +35,10 @@ def test_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_texts_are_encoded_and_decoded_in_turn(spark, scratch):
+    docs = spark.createDataFrame([(1, "web", "A bridge."), (2, None, None)], "doc_id long, source string, text string")
+    coded = corpus_pipeline.tokens(spark, docs, scratch)
+    assert coded._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.n_tokens == len(r.ids), r.round_trip) for r in coded.collect()) == [(1, True, True), (2, True, True)]
